@@ -97,3 +97,16 @@ RUN_SCHEMA = T.StructType(
         T.StructField("finished_at", T.TimestampType()),
     ]
 )
+
+# The run log as the daily job keeps it: the four columns above plus the
+# row balance of the run (NULL for runs logged by other writers).
+RUN_LOG_SCHEMA = T.StructType(
+    RUN_SCHEMA.fields
+    + [
+        T.StructField("input_rows", T.LongType()),
+        T.StructField("no_time_rows", T.LongType()),
+        T.StructField("sessions", T.LongType()),
+        T.StructField("session_hits", T.LongType()),
+        T.StructField("pending_rows", T.LongType()),
+    ]
+)

@@ -1,8 +1,10 @@
 """Parquet tables of a clickstream dataset and the writes that maintain them.
 
-A dataset is a folder holding five tables:
+A dataset is a folder holding these tables:
 
 * ``events``   stored page views, partitioned by ``ingest_date`` (arrival day)
+* ``arrivals`` page views ingested from request bodies, one folder per
+  nightly ingest batch (``batch_date``), so a rerun replaces its batch
 * ``pending``  carried events of open visitors, partitioned by ``run_date``
 * ``sessions`` written sessions, partitioned by ``run_date``, ``session_date``
 * ``runs``     one row per finished daily run
@@ -20,12 +22,14 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.time import as_date, utc_date
 from ..schema import (
     EVENT_COLUMNS,
     PENDING_SCHEMA,
     REJECT_SCHEMA,
+    RUN_LOG_SCHEMA,
     RUN_SCHEMA,
     STORED_COLUMNS,
     STORED_EVENT_SCHEMA,
@@ -48,10 +52,35 @@ def _partition_values(df: DataFrame, column: str) -> list[str]:
     return sorted({m.group(1) for f in df.inputFiles() if (m := pat.search(f))})
 
 
+def _days_with_rows(df: DataFrame, column: str, before: dt.date) -> list[str]:
+    """Partition values before ``before`` that still hold rows.
+
+    The filter on the partition column prunes every later folder, and only
+    the distinct values (at most one per day) reach the driver.
+    """
+    rows = df.where(F.col(column) < F.lit(before)).select(column).distinct().collect()
+    return sorted(r[column].isoformat() for r in rows)
+
+
 def _empty(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def spread_by_day(df: DataFrame, day: str, target_rows: int = TARGET_ROWS_PER_FILE) -> DataFrame:
+    """Shuffle rows so each day's rows go to ``ceil(rows / target_rows)`` tasks.
+
+    A plain ``repartition(day)`` would send a whole day to one task; the
+    per-day counts (one row per day, so broadcast) decide how many files a
+    day gets, and a row hash picks the file.
+    """
+    per_day = df.groupBy(day).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(target_rows))).cast("int").alias("_files")
+    )
+    cols = df.columns
+    with_file = df.join(F.broadcast(per_day), day).withColumn("_file", F.pmod(F.xxhash64(*cols), F.col("_files")))
+    return with_file.repartition(day, "_file").select(*cols)
+
+
 class Dataset:
     """The five tables of one clickstream dataset under ``root``."""
 
@@ -80,6 +109,10 @@ class Dataset:
     def rejects_path(self) -> str:
         return f"{self.root}/rejects"
 
+    @property
+    def arrivals_path(self) -> str:
+        return f"{self.root}/arrivals"
+
     # -- creation ----------------------------------------------------------
     def create(self) -> "Dataset":
         """Create the five empty tables with their declared schemas."""
@@ -89,8 +122,10 @@ class Dataset:
         _empty(s, STORED_SESSION_SCHEMA).write.mode("ignore").partitionBy("run_date", "session_date").parquet(
             self.sessions_path
         )
-        _empty(s, RUN_SCHEMA).write.mode("ignore").parquet(self.runs_path)
+        _empty(s, RUN_LOG_SCHEMA).write.mode("ignore").parquet(self.runs_path)
         _empty(s, REJECT_SCHEMA).write.mode("ignore").parquet(self.rejects_path)
+        arrivals = type(STORED_EVENT_SCHEMA)(STORED_EVENT_SCHEMA.fields + [T.StructField("batch_date", T.DateType())])
+        _empty(s, arrivals).write.mode("ignore").partitionBy("batch_date").parquet(self.arrivals_path)
         return self
 
     def import_tables(
@@ -139,22 +174,29 @@ class Dataset:
         )
 
     def runs(self) -> DataFrame:
-        return self.spark.read.schema(RUN_SCHEMA).parquet(self.runs_path)
+        return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.runs_path)
 
     def rejects(self) -> DataFrame:
         return self.spark.read.schema(REJECT_SCHEMA).parquet(self.rejects_path)
 
+    def arrivals(self) -> DataFrame:
+        schema = type(STORED_EVENT_SCHEMA)(STORED_EVENT_SCHEMA.fields + [T.StructField("batch_date", T.DateType())])
+        return self.spark.read.schema(schema).parquet(self.arrivals_path)
+
     def scan_event_days(self, since: dt.datetime | None, until: dt.datetime) -> DataFrame:
         """Events with ``since < ingest_ts <= until``, duplicates kept.
 
         The bound on ``ingest_date`` prunes partition folders before any file
         is opened; the bound on ``ingest_ts`` is pushed into the Parquet scan.
         """
-        ev = self.events()
         cond = (F.col("ingest_date") <= F.lit(until.date())) & (F.col("ingest_ts") <= F.lit(until))
         if since is not None:
             cond = cond & (F.col("ingest_date") >= F.lit(since.date())) & (F.col("ingest_ts") > F.lit(since))
-        return ev.where(cond)
+        stored = self.events().where(cond)
+        batches = self.arrivals()
+        if since is not None:
+            batches = batches.where(F.col("batch_date") >= F.lit(since.date()))
+        return stored.unionByName(batches.where(cond).select(*STORED_COLUMNS))
 
     # -- writes ------------------------------------------------------------
     def append_by_arrival_day(self, events: DataFrame) -> None:
@@ -164,7 +206,7 @@ class Dataset:
         event lands by arrival whatever its own timestamp says.
         """
         out = events.withColumn("ingest_date", utc_date("ingest_ts")).select(*STORED_COLUMNS)
-        out.repartition("ingest_date").write.mode("append").partitionBy("ingest_date").parquet(self.events_path)
+        spread_by_day(out, "ingest_date").write.mode("append").partitionBy("ingest_date").parquet(self.events_path)
 
     def append_by_event_day(self, events: DataFrame) -> None:
         """Append history whose arrival is unknown, each row under its event day.
@@ -180,13 +222,13 @@ class Dataset:
         The ``run_date`` folder is overwritten as a whole, so a rerun never
         duplicates and an empty result clears an earlier attempt.  Rows are
         sorted by channel and visitor within files, the clustering readers
-        filter on.
+        filter on; the sort reuses the aggregation's partitions, so writing
+        adds no shuffle.
         """
         run_date = as_date(run_date)
         out = sessions.withColumn("session_date", utc_date("start_time")).select(*STORED_SESSION_COLUMNS[:-1])
         (
-            out.repartition("session_date")
-            .sortWithinPartitions("session_date", "channel_id", "visitor_id")
+            out.sortWithinPartitions("session_date", "channel_id", "visitor_id")
             .write.mode("overwrite")
             .partitionBy("session_date")
             .parquet(f"{self.sessions_path}/run_date={run_date.isoformat()}")
@@ -201,15 +243,34 @@ class Dataset:
             .parquet(f"{self.pending_path}/run_date={run_date.isoformat()}")
         )
 
-    def record_run(self, run_date: dt.date, run_at: dt.datetime, started_at: dt.datetime) -> None:
-        """Mark a run finished by appending its row to the run log."""
+    def record_run(
+        self, run_date: dt.date, run_at: dt.datetime, started_at: dt.datetime, stats: dict | None = None
+    ) -> None:
+        """Mark a run finished by appending its row (and row balance) to the run log."""
         finished = dt.datetime.now(dt.timezone.utc)
-        row = [(as_date(run_date), run_at, started_at, finished)]
-        self.spark.createDataFrame(row, RUN_SCHEMA).coalesce(1).write.mode("append").parquet(self.runs_path)
+        stats = stats or {}
+        extra = tuple(stats.get(f.name) for f in RUN_LOG_SCHEMA.fields[4:])
+        row = [(as_date(run_date), run_at, started_at, finished) + extra]
+        self.spark.createDataFrame(row, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.runs_path)
 
     def append_rejects(self, rejects: DataFrame) -> None:
         rejects.select(*REJECT_SCHEMA.fieldNames()).write.mode("append").parquet(self.rejects_path)
 
+    def write_arrival_batch(self, events: DataFrame, rejects: DataFrame, batch_date: dt.date) -> None:
+        """Store one ingest batch; a rerun of the batch replaces it."""
+        day = as_date(batch_date).isoformat()
+        out = events.withColumn("ingest_date", utc_date("ingest_ts")).select(*STORED_COLUMNS)
+        out.write.mode("overwrite").parquet(f"{self.arrivals_path}/batch_date={day}")
+        rejects.select(*REJECT_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+            f"{self.root}/batch_rejects/batch_date={day}"
+        )
+
+    def expire_arrival_batches(self, before: dt.date) -> list[str]:
+        dropped = _days_with_rows(self.arrivals(), "batch_date", as_date(before))
+        for day in dropped:
+            _empty(self.spark, STORED_EVENT_SCHEMA).write.mode("overwrite").parquet(f"{self.arrivals_path}/batch_date={day}")
+        return dropped
+
     # -- maintenance ---------------------------------------------------------
     def _clear_partition(self, table_path: str, column: str, value: str, schema) -> None:
         """Overwrite one partition folder with no rows."""
@@ -223,21 +284,16 @@ class Dataset:
         Returns the dropped days.
         """
         before = as_date(before)
-        dropped = []
-        for day in _partition_values(self.events(), "ingest_date"):
-            if dt.date.fromisoformat(day) < before:
-                self._clear_partition(self.events_path, "ingest_date", day, STORED_EVENT_SCHEMA)
-                dropped.append(day)
+        dropped = _days_with_rows(self.events(), "ingest_date", before)
+        for day in dropped:
+            self._clear_partition(self.events_path, "ingest_date", day, STORED_EVENT_SCHEMA)
         return dropped
 
     def expire_pending(self, keep_from: dt.date) -> list[str]:
         """Drop carried state of runs older than ``keep_from``."""
-        keep_from = as_date(keep_from)
-        dropped = []
-        for day in _partition_values(self.pending(), "run_date"):
-            if dt.date.fromisoformat(day) < keep_from:
-                self._clear_partition(self.pending_path, "run_date", day, PENDING_SCHEMA)
-                dropped.append(day)
+        dropped = _days_with_rows(self.pending(), "run_date", as_date(keep_from))
+        for day in dropped:
+            self._clear_partition(self.pending_path, "run_date", day, PENDING_SCHEMA)
         return dropped
 
     def compact_event_days(self, target_rows: int = TARGET_ROWS_PER_FILE) -> None:
@@ -249,17 +305,8 @@ class Dataset:
         files and swaps each day's folder at commit, so readers see the old
         or the new files of a day.
         """
-        ev = self.events()
-        per_day = ev.groupBy("ingest_date").agg(
-            F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(target_rows))).cast("int").alias("_files")
-        )
-        bucketed = ev.join(F.broadcast(per_day), "ingest_date").withColumn(
-            "_file", F.pmod(F.xxhash64(*STORED_COLUMNS), F.col("_files"))
-        )
         (
-            bucketed.repartition("ingest_date", "_file")
-            .drop("_file", "_files")
-            .select(*STORED_COLUMNS)
+            spread_by_day(self.events(), "ingest_date", target_rows)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("ingest_date")
