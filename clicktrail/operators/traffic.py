@@ -327,3 +327,44 @@ def approx_top_pages(events: DataFrame, min_share: float = 0.01, floor_share: fl
         .where(F.col("est_hits") >= F.col("_n") * F.lit(threshold))
         .select("channel_id", "url", "est_hits")
     )
+
+
+def traffic_anomalies(events: DataFrame, days: int = 7, sigmas: float = 3.0) -> DataFrame:
+    """Hours whose channel traffic departs from the same hour on the previous days.
+
+    Hourly counts per channel are completed with zero hours between the
+    channel's first and last hit (a bounded range per channel), then each
+    hour is compared with the same hour of the ``days`` days before it; the
+    baseline window runs over one row per day of one hour-of-day series.
+    """
+    hourly = (
+        events.where(F.col("timestamp").isNotNull() & F.col("channel_id").isNotNull())
+        .groupBy("channel_id", F.window("timestamp", "1 hour").start.alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("hits"))
+    )
+    span = hourly.groupBy("channel_id").agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
+    hours = span.select(
+        "channel_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("window_start")
+    )
+    filled = hours.join(hourly, ["channel_id", "window_start"], "left").select(
+        "channel_id", "window_start", F.coalesce("hits", F.lit(0)).alias("hits")
+    )
+    hod = F.pmod(F.unix_micros("window_start"), F.lit(86_400_000_000))
+    prev = Window.partitionBy("channel_id", hod).orderBy("window_start").rowsBetween(-days, -1)
+    stats = filled.select(
+        "channel_id",
+        "window_start",
+        "hits",
+        F.count("hits").over(prev).alias("_n"),
+        F.avg("hits").over(prev).alias("baseline_mean"),
+        F.stddev_pop("hits").over(prev).alias("baseline_sd"),
+        F.min("window_start").over(prev).alias("_first"),
+    )
+    full = (F.col("_n") == days) & (
+        F.unix_micros("window_start") - F.unix_micros("_first") == F.lit(days * 86_400_000_000)
+    )
+    return stats.where(
+        full
+        & (F.col("baseline_sd") > 0)
+        & (F.abs(F.col("hits") - F.col("baseline_mean")) > F.lit(sigmas) * F.col("baseline_sd"))
+    ).select("channel_id", "window_start", "hits", "baseline_mean", "baseline_sd")
