@@ -326,3 +326,33 @@ def run_log_gaps(runs: DataFrame) -> DataFrame:
     return joined.select(
         "run_date", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), status.alias("status")
     )
+
+
+# Reference SQL (DuckDB dialect) for the flat session reports.
+COMMITTED_SESSIONS_VIEW_SQL = """
+SELECT DISTINCT s.* FROM session_history s
+WHERE s.run_date IN (SELECT run_date FROM rollover_runs WHERE finished_at IS NOT NULL)
+"""
+
+SESSIONS_PER_CHANNEL_DAY_SQL = f"""
+SELECT channel_id, session_date, count(*) AS sessions, CAST(sum(len(hits)) AS BIGINT) AS hits,
+       count(DISTINCT visitor_id) AS visitors
+FROM ({COMMITTED_SESSIONS_VIEW_SQL}) GROUP BY 1, 2
+"""
+
+BOUNCE_RATE_SQL = f"""
+SELECT channel_id, session_date, count(*) AS sessions,
+       count(*) FILTER (WHERE len(hits) = 1) AS bounces,
+       (count(*) FILTER (WHERE len(hits) = 1)) / count(*) AS bounce_rate
+FROM ({COMMITTED_SESSIONS_VIEW_SQL}) GROUP BY 1, 2
+"""
+
+RUN_LOG_GAPS_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS run_date
+  FROM range((SELECT min(run_date) FROM rollover_runs), (SELECT max(run_date) FROM rollover_runs) + 1, INTERVAL 1 DAY) t(d)
+)
+SELECT d.run_date, count(r.run_date) AS attempts,
+       CASE WHEN count(r.finished_at) > 0 THEN 'finished' WHEN count(r.run_date) > 0 THEN 'stopped' ELSE 'missing' END AS status
+FROM days d LEFT JOIN rollover_runs r ON r.run_date = d.run_date GROUP BY 1
+"""

@@ -177,3 +177,22 @@ def classify_arrivals(events: DataFrame, grace: dt.timedelta = DEFAULT_GRACE) ->
     )
     return events.withColumn("arrival_class", cls)
 
+
+
+# Reference SQL (DuckDB dialect) for the closing rule at the default cutoff,
+# with hits flattened to text so nested values compare exactly.
+CLOSE_SESSIONS_FLAT_SQL = """
+WITH input AS (
+  SELECT * FROM page_views
+  WHERE ingest_ts <= TIMESTAMPTZ '2026-03-16 02:00:00+00' AND "timestamp" IS NOT NULL
+), seen AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY visitor_id) AS last_timestamp FROM input
+)
+SELECT channel_id, visitor_id, max(timezone_offset) AS timezone_offset,
+       epoch_us(min("timestamp")) AS start_us, epoch_us(max("timestamp")) AS end_us,
+       count(*) AS hit_count,
+       string_agg(epoch_us("timestamp") || '|' || coalesce(url, '~') || '|' || coalesce(referrer_url, '~'), ' '
+                  ORDER BY "timestamp" NULLS FIRST, url NULLS FIRST, referrer_url NULLS FIRST) AS hits
+FROM seen WHERE last_timestamp < TIMESTAMPTZ '2026-03-16 00:00:00+00'
+GROUP BY channel_id, visitor_id
+"""

@@ -368,3 +368,55 @@ def traffic_anomalies(events: DataFrame, days: int = 7, sigmas: float = 3.0) ->
         & (F.col("baseline_sd") > 0)
         & (F.abs(F.col("hits") - F.col("baseline_mean")) > F.lit(sigmas) * F.col("baseline_sd"))
     ).select("channel_id", "window_start", "hits", "baseline_mean", "baseline_sd")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) stating
+# what the simple reports return; tests compare the Spark plans with them.
+DAILY_CHANNEL_TRAFFIC_SQL = """
+SELECT channel_id, CAST(timezone('UTC', "timestamp") AS DATE) AS view_date,
+       count(*) AS hits, count(DISTINCT visitor_id) AS visitors,
+       count(*) FILTER (WHERE visitor_id IS NULL) AS anonymous_hits
+FROM page_views WHERE "timestamp" IS NOT NULL
+GROUP BY 1, 2
+"""
+
+HOURLY_HITS_SQL = """
+SELECT channel_id, time_bucket(INTERVAL 1 HOUR, "timestamp") AS window_start,
+       time_bucket(INTERVAL 1 HOUR, "timestamp") + INTERVAL 1 HOUR AS window_end,
+       count(*) AS hits, count(DISTINCT visitor_id) AS visitors
+FROM page_views WHERE "timestamp" IS NOT NULL
+GROUP BY 1, 2
+"""
+
+NULL_PROFILE_SQL = """
+SELECT ingest_date, count(*) AS rows,
+       count(*) FILTER (WHERE channel_id IS NULL) AS null_channel_id,
+       count(*) FILTER (WHERE visitor_id IS NULL) AS null_visitor_id,
+       count(*) FILTER (WHERE "timestamp" IS NULL) AS null_timestamp,
+       count(*) FILTER (WHERE timezone_offset IS NULL) AS null_timezone_offset,
+       count(*) FILTER (WHERE url IS NULL) AS null_url,
+       count(*) FILTER (WHERE referrer_url IS NULL) AS null_referrer_url
+FROM page_views GROUP BY 1
+"""
+
+OFFSET_PROFILE_SQL = """
+SELECT channel_id, timezone_offset, count(*) AS hits, count(DISTINCT visitor_id) AS visitors
+FROM page_views GROUP BY 1, 2
+"""
+
+ARRIVAL_DAY_SLOTS_SQL = """
+SELECT ingest_date, CAST(ingest_date - DATE '1970-01-01' AS BIGINT) AS epoch_day,
+       CAST(((ingest_date - DATE '1970-01-01') % 2 + 2) % 2 AS INTEGER) AS slot,
+       CAST(((ingest_date - DATE '1970-01-01' + 1) % 2 + 2) % 2 AS INTEGER) AS prev_slot,
+       count(*) AS rows
+FROM page_views GROUP BY 1
+"""
+
+TOP_PAGES_SQL = """
+SELECT channel_id, view_date, CAST(rank AS INTEGER) AS rank, url, hits FROM (
+  SELECT channel_id, view_date, url, hits,
+         row_number() OVER (PARTITION BY channel_id, view_date ORDER BY hits DESC, url) AS rank
+  FROM (SELECT channel_id, CAST(timezone('UTC', "timestamp") AS DATE) AS view_date, url, count(*) AS hits
+        FROM page_views WHERE "timestamp" IS NOT NULL AND url IS NOT NULL GROUP BY 1, 2, 3))
+WHERE rank <= 10
+"""
