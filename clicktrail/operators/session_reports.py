@@ -56,7 +56,7 @@ def _ranked_pages(sessions: DataFrame, hit: Column, k: int) -> DataFrame:
         Window.partitionBy("channel_id").orderBy(F.desc("sessions"), F.asc_nulls_first("url"))
     )
     top = counts.withColumn("rank", rank).where(F.col("rank") <= k)
-    return top.join(F.broadcast(totals), top["channel_id"].eqNullSafe(totals["_ch"])).select(
+    return top.join(totals, top["channel_id"].eqNullSafe(totals["_ch"])).select(
         "channel_id",
         F.col("rank").cast("int"),
         "url",
@@ -328,7 +328,7 @@ def run_log_gaps(runs: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the flat session reports.
+# Expected-result SQL (DuckDB dialect) for the flat session reports.
 COMMITTED_SESSIONS_VIEW_SQL = """
 SELECT DISTINCT s.* FROM session_history s
 WHERE s.run_date IN (SELECT run_date FROM rollover_runs WHERE finished_at IS NOT NULL)

@@ -179,7 +179,7 @@ def classify_arrivals(events: DataFrame, grace: dt.timedelta = DEFAULT_GRACE) ->
 
 
 
-# Reference SQL (DuckDB dialect) for the closing rule at the default cutoff,
+# Expected-result SQL (DuckDB dialect) for the closing rule at the default cutoff,
 # with hits flattened to text so nested values compare exactly.
 CLOSE_SESSIONS_FLAT_SQL = """
 WITH input AS (

@@ -370,7 +370,7 @@ def traffic_anomalies(events: DataFrame, days: int = 7, sigmas: float = 3.0) ->
     ).select("channel_id", "window_start", "hits", "baseline_mean", "baseline_sd")
 
 
-# Reference SQL (DuckDB dialect, tables registered as views by name) stating
+# Expected-result SQL (DuckDB dialect, tables registered as views by name) stating
 # what the simple reports return; tests compare the Spark plans with them.
 DAILY_CHANNEL_TRAFFIC_SQL = """
 SELECT channel_id, CAST(timezone('UTC', "timestamp") AS DATE) AS view_date,
