@@ -81,25 +81,54 @@ def _durations(sessions: DataFrame) -> DataFrame:
     return timed.select("channel_id", seconds_between("end_time", "start_time").alias("duration"))
 
 
+# Value buckets per doubling of |value| in exact_quantiles: ~1.1% wide.
+BUCKETS_PER_DOUBLING = 64
+
+
+def _value_bucket(v: Column) -> Column:
+    """Monotone bucket of a value, logarithmic in its magnitude."""
+    mag = F.floor(F.log2(F.lit(1.0) + F.abs(v)) * F.lit(BUCKETS_PER_DOUBLING))
+    return (F.signum(v) * mag).cast("long")
+
+
 def exact_quantiles(df: DataFrame, key: str, value: str, qs: dict[str, float]) -> DataFrame:
-    """Nearest-rank quantiles per group without gathering a group in one task.
+    """Nearest-rank quantiles per group without sorting a group in one task.
 
     For quantile ``q`` of a group of ``n`` values the answer is the value of
-    rank ``ceil(q * n)``.  Values are first counted per distinct value (map-
-    side combined), cumulative counts are taken over those distinct values
-    in order, and each quantile picks the first value whose cumulative count
-    reaches its rank.  Memory is bounded by distinct values per group, not
-    by rows, and equal durations (for example every single-hit session at 0)
-    collapse into one row.
+    rank ``ceil(q * n)``.  Values are counted per distinct value (map-side
+    combined) and per logarithmic bucket; cumulative counts over the buckets
+    (a few thousand per group at most) locate the bucket holding each rank,
+    and only that bucket's distinct values are ordered to find the value.
     """
-    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("_cum", F.sum("_c").over(w)).withColumn("_n", F.sum("_c").over(Window.partitionBy(key)))
-    aggs = []
+    counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_b", _value_bucket(F.col(value)))
+    buckets = counts.groupBy(key, "_b").agg(F.sum("_c").alias("_bc"))
+    running = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = buckets.select(
+        key,
+        "_b",
+        (F.sum("_bc").over(running) - F.col("_bc")).alias("_before"),
+        F.sum("_bc").over(running).alias("_cum"),
+        F.sum("_bc").over(Window.partitionBy(key)).alias("_n"),
+    )
+    targets = None
     for name, q in qs.items():
         rank = F.greatest(F.lit(1), F.ceil(F.col("_n") * F.lit(q)))
-        aggs.append(F.min(F.when(F.col("_cum") >= rank, F.col(value))).alias(name))
-    return cum.groupBy(key).agg(F.max("_n").alias("sessions"), *aggs)
+        t = cum.where((F.col("_before") < rank) & (rank <= F.col("_cum"))).select(
+            F.col(key).alias("_key"), F.col("_b").alias("_tb"), F.lit(name).alias("_q"),
+            (rank - F.col("_before")).alias("_within"), "_n",
+        )
+        targets = t if targets is None else targets.unionByName(t)
+    inside = counts.join(targets, counts[key].eqNullSafe(targets["_key"]) & (counts["_b"] == targets["_tb"]))
+    in_bucket = Window.partitionBy("_key", "_q").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    picked = (
+        inside.withColumn("_cc", F.sum("_c").over(in_bucket))
+        .where(F.col("_cc") >= F.col("_within"))
+        .groupBy("_key", "_q")
+        .agg(F.min(value).alias("_v"), F.max("_n").alias("_n"))
+    )
+    return picked.groupBy(F.col("_key").alias(key)).agg(
+        F.max("_n").alias("sessions"), *[F.max(F.when(F.col("_q") == name, F.col("_v"))).alias(name) for name in qs]
+    )
 
 
 def session_duration_stats(sessions: DataFrame) -> DataFrame:

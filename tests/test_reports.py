@@ -88,3 +88,20 @@ def test_frequent_paths_and_transitions(spark, small):
     assert trans.where(F.col("sessions") > F.col("transitions")).count() == 0
     markov = SR.next_page_markov(sessions)
     assert markov.where((F.col("probability") <= 0) | (F.col("probability") > 1)).count() == 0
+
+
+def test_exact_quantiles_match_brute_force(spark):
+    import math
+    import random
+
+    rng = random.Random(3)
+    rows = []
+    for key in ("a", "b", None):
+        for _ in range(rng.randint(1, 2000)):
+            rows.append((key, rng.choice([0.0, 0.0, -1.5, round(rng.expovariate(0.001), 3)])))
+    df = spark.createDataFrame(rows, "channel_id string, duration double")
+    got = {r.channel_id: (r.sessions, r.p50, r.p90) for r in SR.exact_quantiles(df, "channel_id", "duration", {"p50": 0.5, "p90": 0.9}).collect()}
+    for key in ("a", "b", None):
+        vals = sorted(v for k, v in rows if k == key)
+        n = len(vals)
+        assert got[key] == (n, vals[max(1, math.ceil(0.5 * n)) - 1], vals[max(1, math.ceil(0.9 * n)) - 1])
