@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.hits import sorted_hits
 from ..functions.time import seconds_between, utc_date
 from ..functions.urls import url_path
+from .ranking import top_k_per_group
 from ..schema import STORED_SESSION_COLUMNS
 
 
@@ -52,13 +53,12 @@ def _ranked_pages(sessions: DataFrame, hit: Column, k: int) -> DataFrame:
     totals = with_hits.groupBy("channel_id").agg(F.count(F.lit(1)).alias("_total")).withColumnRenamed(
         "channel_id", "_ch"
     )
-    rank = F.row_number().over(
-        Window.partitionBy("channel_id").orderBy(F.desc("sessions"), F.asc_nulls_first("url"))
+    top = top_k_per_group(
+        counts, ["channel_id"], [F.desc("sessions"), F.asc_nulls_first("url")], k, F.xxhash64("url")
     )
-    top = counts.withColumn("rank", rank).where(F.col("rank") <= k)
     return top.join(totals, top["channel_id"].eqNullSafe(totals["_ch"])).select(
         "channel_id",
-        F.col("rank").cast("int"),
+        "rank",
         "url",
         "sessions",
         (F.col("sessions") / F.col("_total")).alias("share"),

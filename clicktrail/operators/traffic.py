@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import epoch_day, day_slot, seconds_between, utc_date
 from ..functions.urls import url_host, url_path, url_query, url_scheme
+from ..operators.ranking import top_k_per_group
 from ..operators.sessions import classify_arrivals
 from ..schema import EVENT_COLUMNS, STORED_COLUMNS
 
@@ -76,19 +77,22 @@ def sliding_hits(events: DataFrame) -> DataFrame:
 
 
 def top_pages(events: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most viewed urls per channel and day (ties by url)."""
+    """The ``k`` most viewed urls per channel and day (ties by url).
+
+    Counts per url are combined map-side; the ranking is a salted two-stage
+    top-k, so a busy channel-day with many distinct urls is spread over
+    several tasks.
+    """
     counts = (
         _timed(events)
         .where(F.col("url").isNotNull())
         .groupBy("channel_id", utc_date("timestamp").alias("view_date"), "url")
         .agg(F.count(F.lit(1)).alias("hits"))
     )
-    rank = F.row_number().over(Window.partitionBy("channel_id", "view_date").orderBy(F.desc("hits"), F.asc("url")))
-    return (
-        counts.withColumn("rank", rank)
-        .where(F.col("rank") <= k)
-        .select("channel_id", "view_date", F.col("rank").cast("int"), "url", "hits")
+    ranked = top_k_per_group(
+        counts, ["channel_id", "view_date"], [F.desc("hits"), F.asc("url")], k, F.xxhash64("url")
     )
+    return ranked.select("channel_id", "view_date", "rank", "url", "hits")
 
 
 def url_parts(events: DataFrame) -> DataFrame:
