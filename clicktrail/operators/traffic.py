@@ -310,25 +310,61 @@ def arrival_day_slots(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_pages(events: DataFrame, min_share: float = 0.01, floor_share: float = 0.005) -> DataFrame:
-    """Heavy-hitter urls per channel: every url with at least ``min_share`` of views.
-
-    Counts per (channel, url) are combined map-side; a url is reported when
-    its count reaches the midpoint of ``floor_share`` and ``min_share`` of
-    its channel's views, so every page above ``min_share`` is in and none
-    below ``floor_share``.  Channel totals are summed from the combined
-    counts (one row per channel) and joined back.
+HEAVY_HITTER_COUNTERS = 1000
+
+
+def _misra_gries(batches, counters: int):
+    """Misra-Gries summary of one partition's (channel, url) pairs.
+
+    From the partition's counts, each channel keeps its ``counters`` largest
+    urls, each reduced by the next largest count; every estimate is then at
+    most ``rows / (counters + 1)`` below the true count, and the output is
+    bounded by ``counters`` rows per channel whatever the partition holds.
     """
-    counts = (
-        events.where(F.col("url").isNotNull())
-        .groupBy("channel_id", "url")
-        .agg(F.count(F.lit(1)).alias("est_hits"))
-    )
-    totals = counts.groupBy("channel_id").agg(F.sum("est_hits").alias("_n")).withColumnRenamed("channel_id", "_ch")
-    threshold = (min_share + floor_share) / 2
+    import pandas as pd
+
+    parts = [pdf.groupby(["channel_id", "url"], dropna=False, sort=False).size() for pdf in batches]
+    if not parts:
+        return
+    totals = pd.concat(parts).groupby(level=[0, 1], dropna=False, sort=False).sum()
+    if totals.empty:
+        return
+    out = []
+    for channel, group in totals.groupby(level=0, dropna=False, sort=False):
+        top = group.sort_values(ascending=False)
+        floor = top.iloc[counters] if len(top) > counters else 0
+        kept = top.iloc[:counters] - floor
+        kept = kept[kept > 0]
+        out.append(pd.DataFrame({"channel_id": channel, "url": kept.index.get_level_values(1), "est_hits": kept.values.astype("int64")}))
+    if out:
+        yield pd.concat(out, ignore_index=True)
+
+
+def approx_top_pages(
+    events: DataFrame, min_share: float = 0.01, floor_share: float = 0.005, counters: int = HEAVY_HITTER_COUNTERS
+) -> DataFrame:
+    """Heavy-hitter urls per channel, found with bounded memory per task.
+
+    Every partition reduces its page views to a Misra-Gries summary of at
+    most ``counters`` urls per channel; the summaries are summed per url, so
+    an estimate is low by at most ``N / (counters + 1)`` for a channel of
+    ``N`` views.  Reporting estimates of at least
+    ``min_share - 1 / (counters + 1)`` of ``N`` (but above ``floor_share``)
+    then includes every url with ``min_share`` of the views and none below
+    ``floor_share``.
+    """
+    views = events.where(F.col("url").isNotNull()).select("channel_id", "url")
+    summary = views.mapInPandas(
+        lambda it: _misra_gries(it, counters), "channel_id string, url string, est_hits long"
+    )
+    est = summary.groupBy("channel_id", "url").agg(F.sum("est_hits").alias("est_hits"))
+    totals = views.groupBy("channel_id").agg(F.count(F.lit(1)).alias("_n")).withColumnRenamed("channel_id", "_ch")
+    share = min_share - 1.0 / (counters + 1)
+    if share <= floor_share:
+        share = (min_share + floor_share) / 2
     return (
-        counts.join(totals, counts["channel_id"].eqNullSafe(totals["_ch"]))
-        .where(F.col("est_hits") >= F.col("_n") * F.lit(threshold))
+        est.join(totals, est["channel_id"].eqNullSafe(totals["_ch"]))
+        .where(F.col("est_hits") >= F.col("_n") * F.lit(share))
         .select("channel_id", "url", "est_hits")
     )
 

@@ -105,3 +105,26 @@ def test_exact_quantiles_match_brute_force(spark):
         vals = sorted(v for k, v in rows if k == key)
         n = len(vals)
         assert got[key] == (n, vals[max(1, math.ceil(0.5 * n)) - 1], vals[max(1, math.ceil(0.9 * n)) - 1])
+
+
+def test_heavy_hitters_bounds_with_few_counters(spark):
+    import random
+
+    rng = random.Random(5)
+    urls = ["/hot"] * 300 + ["/warm"] * 120 + [f"/tail/{i}" for i in range(400)] + [f"/tail/{rng.randint(0, 50)}" for _ in range(200)]
+    rng.shuffle(urls)
+    rows = [("c" if i % 7 else None, "v", at(DAY_Y, 1), 0, u, None) for i, u in enumerate(urls)]
+    ev = events(spark, rows).repartition(6)
+    counters = 20
+    got = {(r.channel_id, r.url): r.est_hits for r in TR.approx_top_pages(ev, 0.1, 0.05, counters).collect()}
+    exact = {}
+    for ch, _, _, _, u, _ in rows:
+        exact[(ch, u)] = exact.get((ch, u), 0) + 1
+    n = {ch: sum(c for (k, _), c in exact.items() if k == ch) for ch in ("c", None)}
+    for key, c in exact.items():
+        if c >= 0.1 * n[key[0]]:
+            assert key in got
+        if c < 0.05 * n[key[0]]:
+            assert key not in got
+    for key, est in got.items():
+        assert exact[key] - n[key[0]] / (counters + 1) <= est <= exact[key]
