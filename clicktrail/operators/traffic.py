@@ -460,3 +460,36 @@ SELECT channel_id, view_date, CAST(rank AS INTEGER) AS rank, url, hits FROM (
         FROM page_views WHERE "timestamp" IS NOT NULL AND url IS NOT NULL GROUP BY 1, 2, 3))
 WHERE rank <= 10
 """
+
+DEDUPE_EVENTS_SQL = """
+SELECT channel_id, visitor_id, "timestamp", timezone_offset, url, referrer_url,
+       min(ingest_ts) AS ingest_ts, CAST(timezone('UTC', min(ingest_ts)) AS DATE) AS ingest_date
+FROM page_views GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
+RETURNING_VISITORS_SQL = """
+SELECT channel_id, count(*) AS visitors, count(*) FILTER (WHERE days >= 2) AS returning,
+       (count(*) FILTER (WHERE days >= 2)) / count(*) AS share
+FROM (SELECT channel_id, visitor_id, count(DISTINCT CAST(timezone('UTC', "timestamp") AS DATE)) AS days
+      FROM page_views
+      WHERE visitor_id IS NOT NULL AND channel_id IS NOT NULL AND "timestamp" IS NOT NULL
+      GROUP BY 1, 2)
+GROUP BY 1
+"""
+
+CROSS_CHANNEL_VISITORS_SQL = """
+SELECT visitor_id, count(DISTINCT channel_id) AS channels, list_sort(list(DISTINCT channel_id)) AS channel_list,
+       count(*) AS hits
+FROM page_views WHERE visitor_id IS NOT NULL AND channel_id IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT channel_id) >= 2
+"""
+
+DUPLICATE_EVENT_REPORT_SQL = """
+SELECT channel_id, view_date, count(*) AS rows,
+       count(DISTINCT (channel_id, visitor_id, "timestamp", timezone_offset, url, referrer_url)) AS events,
+       count(*) - count(DISTINCT (channel_id, visitor_id, "timestamp", timezone_offset, url, referrer_url, ingest_ts, ingest_date)) AS exact_repeats,
+       count(DISTINCT (channel_id, visitor_id, "timestamp", timezone_offset, url, referrer_url, ingest_ts, ingest_date))
+         - count(DISTINCT (channel_id, visitor_id, "timestamp", timezone_offset, url, referrer_url)) AS retries
+FROM (SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS view_date FROM page_views)
+GROUP BY 1, 2
+"""

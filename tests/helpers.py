@@ -33,11 +33,14 @@ def normalise(pdf: pd.DataFrame) -> pd.DataFrame:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = s.astype("datetime64[us]")
         elif out[c].dtype == object:
-            out[c] = out[c].map(lambda x: x.isoformat() if isinstance(x, (dt.date, dt.datetime)) else x)
+            out[c] = out[c].map(
+                lambda x: None if x is pd.NaT else (x.isoformat() if isinstance(x, (dt.date, dt.datetime)) else x)
+            )
     out = out.astype(object).where(out.notna(), None)
     for c in out.columns:
         out[c] = out[c].map(lambda x: int(x) if isinstance(x, float) and x.is_integer() else x)
         out[c] = out[c].map(lambda x: int(x) if type(x).__name__.startswith(("int", "uint")) else x)
+        out[c] = out[c].map(lambda x: tuple(x) if hasattr(x, "__len__") and not isinstance(x, (str, bytes, dict)) else x)
     return out.sort_values(list(out.columns), key=lambda s: s.map(repr)).reset_index(drop=True)
 
 

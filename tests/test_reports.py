@@ -17,6 +17,10 @@ CASES = [
     (PT.offset_profile, TR.OFFSET_PROFILE_SQL, ()),
     (PT.arrival_day_slots, TR.ARRIVAL_DAY_SLOTS_SQL, ()),
     (PT.top_pages, TR.TOP_PAGES_SQL, ()),
+    (PT.dedupe_events, TR.DEDUPE_EVENTS_SQL, ()),
+    (PT.returning_visitors, TR.RETURNING_VISITORS_SQL, ("share",)),
+    (PT.cross_channel_visitors, TR.CROSS_CHANNEL_VISITORS_SQL, ()),
+    (PT.duplicate_event_report, TR.DUPLICATE_EVENT_REPORT_SQL, ()),
     (PS.sessions_per_channel_day, SR.SESSIONS_PER_CHANNEL_DAY_SQL, ()),
     (PS.bounce_rate, SR.BOUNCE_RATE_SQL, ("bounce_rate",)),
     (PS.run_log_gaps, SR.RUN_LOG_GAPS_SQL, ()),
