@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ..runtime import fresh_folder
@@ -30,3 +33,14 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{fresh_folder(df.sparkSession, 'llm')}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def filter_texts(docs: DataFrame, passes: Callable[[list[str | None]], list[bool]]) -> DataFrame:
+    """The rows of ``docs`` whose text passes, with all their columns; works on one Arrow batch at a time."""
+    at = docs.columns.index("text")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(batch.column(at).to_pylist()), pa.bool_()))
+
+    return docs.mapInArrow(kept, docs.schema)
