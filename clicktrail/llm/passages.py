@@ -32,6 +32,8 @@ from .common import documents, stored, words
 WINDOW, PHRASE = 50, 8
 #: Words in a block of documents, on average.
 BLOCK_WORDS = 1_000_000
+#: A window hash with more than this part of all rows is joined apart.
+HOT_SHARES = 10_000
 MULTIPLIER = 0x9E3779B97F4A7C15
 NOTHING = hashlib.sha256(b"").hexdigest()
 
@@ -138,6 +140,21 @@ def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "part", "removed", "kept"])
 
 
+def with_earliest(windows: DataFrame) -> DataFrame:
+    """``windows`` that are in several documents, with the smallest of these as ``least``.
+
+    Fewer than ``HOT_SHARES`` hashes can have more than one in ``HOT_SHARES`` of
+    all rows.  These few go to every task, so no task of the other join gets more
+    rows of one hash than that.
+    """
+    counted = windows.groupBy("hash").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count("*").alias("n"))
+    earliest = stored(counted.where("least < most").select("hash", "least", "n"))
+    hot = F.col("n") > windows.count() / HOT_SHARES
+    few = F.broadcast(earliest.where(hot).drop("n"))
+    others = windows.join(few, "hash", "left_anti").join(earliest.where(~hot).drop("n"), "hash")
+    return windows.join(few, "hash").union(others)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_sha256`` for every row of ``docs``.
 
@@ -159,8 +176,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     windows = stored(
         texts.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(candidate_windows, "hash long, doc_id long, part long, start long")
     )
-    earliest = windows.groupBy("hash").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    repeated = windows.join(earliest.select("hash", "least"), "hash").where("doc_id > least")
+    repeated = with_earliest(windows).where("doc_id > least")
     starts = repeated.groupBy("doc_id", "part").agg(F.collect_list("start").alias("starts"))
     starts = starts.groupBy("doc_id").agg(F.collect_list(F.struct("part", "starts")).alias("parts"))
     partly = texts.join(starts, "doc_id").select("doc_id", "text", F.explode("parts").alias("x"))
