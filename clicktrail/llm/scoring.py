@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import documents, stored, words
+from .common import documents, stored
 
 #: Classes of one word (the text's end among them), and shared ones.
 OWN_CLASSES, SHARED_CLASSES = 200, 56
@@ -62,7 +62,8 @@ class Model(NamedTuple):
 
 
 def tokens_of(text: str | None) -> list[bytes]:
-    return [*(w.lower() for w in words(text)), END]
+    """Words with A-Z read as a-z (``bytes.lower`` changes no other letter), then the end."""
+    return [*(text.encode().lower().split() if text else []), END]
 
 
 def shared_class(word: bytes) -> int:
