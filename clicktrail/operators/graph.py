@@ -1,12 +1,10 @@
 """PageRank over the graph of observed referrer-to-page moves.
 
 Edges are weighted by the number of page views from referrer ``a`` to page
-``b`` (self-links dropped).  Each iteration is one join of the rank table
-with the edge table on the source page plus one aggregation on the target;
-the mass of pages without outgoing edges goes to one extra NULL target and
-is spread evenly.  Every iteration's aggregate is checkpointed to the
-session's checkpoint folder, so the plan never grows with the iteration
-count and a lost executor only recomputes one step.
+``b`` (self-links dropped).  Each step is one join of the rank table with the
+edge table on the source page plus one aggregation on the target.  Every few
+steps the ranks are checkpointed to the session's checkpoint folder, so the
+plan stays small and a lost executor costs a few steps at most.
 """
 
 from __future__ import annotations
@@ -17,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
+#: Steps between checkpoints.
+STEPS = 8
 
 
 def link_graph(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -44,33 +44,29 @@ def iterations_for(tol: float, damping: float = DAMPING) -> int:
 
 
 def page_rank(events: DataFrame, damping: float = DAMPING, tol: float = 1e-9) -> DataFrame:
-    """Stationary PageRank of every page; ranks sum to 1."""
+    """Stationary PageRank of every page; ranks sum to 1.
+
+    Pages without outgoing links spread their rank evenly, as the random jump
+    does, so they only scale the result: the ranks are computed without them
+    and divided by their sum at the end.  Starting from the jump alone, ranks
+    only grow, so the growth of their sum bounds the distance to the fixed
+    point, and the steps stop once that is below ``tol``.
+    """
     nodes, edges = link_graph(events)
     nodes = nodes.checkpoint()
     n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("node").alias("url"), F.lit(0.0).alias("rank"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    # Transition probabilities w / out(src); pages without outgoing edges send
-    # all their rank to the NULL target, which is spread evenly afterwards.
-    moves = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-    sinks = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti").select(
-        F.col("node").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(1.0).alias("p")
-    )
-    links = moves.unionByName(sinks).repartition("src").checkpoint()
-    base = (1.0 - damping) / n
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
-    for _ in range(iterations_for(tol, damping)):
-        mass = (
-            ranks.join(links, ranks["node"] == links["src"])
-            .groupBy("dst")
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-            .checkpoint()
-        )
-        # One row: the rank that reached pages without outgoing edges.
-        lost = mass.where(F.col("dst").isNull()).agg(F.sum("c")).first()[0] or 0.0
-        spread = base + damping * lost / n
-        ranks = nodes.join(mass.where(F.col("dst").isNotNull()), nodes["node"] == mass["dst"], "left").select(
-            "node", (F.lit(spread) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
-        )
-    return ranks.select(F.col("node").alias("url"), "rank")
+    links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
+    links = links.repartition("src").checkpoint()
+    jump = nodes.select("node", F.lit((1.0 - damping) / max(n, 1)).alias("rank"))
+    ranks, total = jump, 1.0 - damping
+    left = damping**STEPS / (1.0 - damping**STEPS)  # growth still to come, as a share of the last steps' growth
+    for _ in range(0, iterations_for(tol * (1.0 - damping) / 2, damping), STEPS):
+        for _ in range(STEPS):
+            passed = ranks.join(links, ranks["node"] == links["src"]).select("dst", (damping * F.col("rank") * F.col("p")).alias("rank"))
+            ranks = jump.union(passed).groupBy("node").agg(F.sum("rank").alias("rank"))
+        ranks = ranks.checkpoint()
+        before, total = total, ranks.agg(F.sum("rank")).first()[0] or 1.0
+        if 2 * (total - before) * left <= tol * total:
+            break
+    return ranks.select(F.col("node").alias("url"), (F.col("rank") / total).alias("rank"))

@@ -180,7 +180,7 @@ def explode_hits(sessions: DataFrame) -> DataFrame:
 
 
 def _session_key() -> Column:
-    return F.xxhash64("run_date", "channel_id", "visitor_id", "start_time")
+    return F.struct("run_date", "channel_id", "visitor_id", "start_time")
 
 
 def _url_steps(sessions: DataFrame) -> DataFrame:
@@ -193,15 +193,10 @@ def _url_steps(sessions: DataFrame) -> DataFrame:
 
 
 def _pairs(sessions: DataFrame) -> DataFrame:
-    steps = _url_steps(sessions)
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size("_urls") - 2, F.lit(-1))),
-        lambda i: F.struct(F.col("_urls")[i].alias("from_url"), F.col("_urls")[i + 1].alias("to_url")),
-    )
-    out = steps.where(F.size("_urls") >= 2).select("channel_id", "_sid", F.explode(pairs).alias("_p"))
-    return out.select("channel_id", "_sid", "_p.from_url", "_p.to_url").where(
-        F.col("from_url").isNotNull() & F.col("to_url").isNotNull()
-    )
+    """Each url with the one after it, a row a pair; the last url of a session has none."""
+    following = F.arrays_zip(F.col("_urls").alias("from_url"), F.slice("_urls", 2, F.size("_urls")).alias("to_url"))
+    pairs = _url_steps(sessions).select("channel_id", "_sid", F.inline(following).alias("from_url", "to_url"))
+    return pairs.where(F.col("from_url").isNotNull() & F.col("to_url").isNotNull())
 
 
 def page_transitions(sessions: DataFrame) -> DataFrame:
@@ -237,24 +232,20 @@ def next_page_markov(sessions: DataFrame) -> DataFrame:
 def frequent_paths(sessions: DataFrame, min_share: float = 0.005, min_support: int = 2) -> DataFrame:
     """Runs of 2 to 4 consecutive urls that many sessions follow.
 
-    Every session emits its n-grams once (deduplicated per session), and the
-    counts are combined map-side; the session total comes from one count.
+    Each hit starts one path of each length, and a session's repeats of a path
+    are removed after the hits have become rows, so the work grows with the
+    number of hits, also in very long sessions.
     """
-    total = sessions.count()
-    threshold = max(min_support, min_share * total)
-    steps = _url_steps(sessions)
-    grams = []
-    for n in (2, 3, 4):
-        gram = F.transform(
-            F.sequence(F.lit(0), F.greatest(F.size("_urls") - n, F.lit(-1))),
-            lambda i, n=n: F.slice(F.col("_urls"), i + 1, n),
-        )
-        grams.append(F.when(F.size("_urls") >= n, gram).otherwise(F.array()))
-    paths = steps.select(
-        "_sid", F.explode(F.array_distinct(F.filter(F.concat(*grams), lambda p: ~F.exists(p, lambda u: u.isNull())))).alias("path")
-    )
+    threshold = max(min_support, min_share * sessions.count())
+    urls, n = F.col("_urls"), F.size("_urls")
+    ahead = F.arrays_zip(*[F.slice(urls, i + 1, n).alias(f"u{i}") for i in range(4)])
+    hits = _url_steps(sessions).select("_sid", F.inline(ahead).alias("u0", "u1", "u2", "u3"))
+    starts = F.array(*[F.array(*[f"u{i}" for i in range(length)]) for length in (2, 3, 4)])
+    # Past the session's end, and where a url is missing, there is no path.
+    paths = hits.select("_sid", F.explode(starts).alias("path")).where(~F.exists("path", lambda u: u.isNull()))
     return (
-        paths.groupBy("path")
+        paths.distinct()
+        .groupBy("path")
         .agg(F.count(F.lit(1)).alias("support"))
         .where(F.col("support") >= F.lit(threshold))
         .select("path", F.size("path").cast("int").alias("length"), "support")
@@ -309,13 +300,9 @@ def midnight_spanning_sessions(sessions: DataFrame) -> DataFrame:
 
 def session_integrity_check(sessions: DataFrame) -> DataFrame:
     """Rows whose summary columns contradict their hits, with the problems found."""
-    times = F.filter(F.transform("hits", lambda h: h["timestamp"]), lambda t: t.isNotNull())
-    all_times = F.transform("hits", lambda h: h["timestamp"])
-    n = F.size("hits")
-    unordered = F.exists(
-        F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-        lambda i: (i < n) & (all_times[i - 1] > all_times[i]),
-    )
+    times, n = F.col("hits.timestamp"), F.size("hits")
+    # Each time next to the one after it; the last has none.
+    unordered = F.exists(F.zip_with(times, F.slice(times, 2, n), lambda a, b: a > b), lambda late: late)
     checks = [
         ("count", ~F.col("hit_count").eqNullSafe(n.cast("long"))),
         ("start", ~F.col("start_time").eqNullSafe(F.array_min(times))),

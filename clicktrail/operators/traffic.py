@@ -316,28 +316,24 @@ HEAVY_HITTER_COUNTERS = 1000
 def _misra_gries(batches, counters: int):
     """Misra-Gries summary of one partition's (channel, url) pairs.
 
-    From the partition's counts, each channel keeps its ``counters`` largest
-    urls, each reduced by the next largest count; every estimate is then at
-    most ``rows / (counters + 1)`` below the true count, and the output is
-    bounded by ``counters`` rows per channel whatever the partition holds.
+    After each batch, every channel keeps its ``counters`` largest urls, each
+    reduced by the next largest count.  An estimate is then at most
+    ``rows / (counters + 1)`` below the true count, and no more than
+    ``counters`` urls per channel and one batch are ever held.
     """
     import pandas as pd
 
-    parts = [pdf.groupby(["channel_id", "url"], dropna=False, sort=False).size() for pdf in batches]
-    if not parts:
-        return
-    totals = pd.concat(parts).groupby(level=[0, 1], dropna=False, sort=False).sum()
-    if totals.empty:
-        return
-    out = []
-    for channel, group in totals.groupby(level=0, dropna=False, sort=False):
-        top = group.sort_values(ascending=False)
-        floor = top.iloc[counters] if len(top) > counters else 0
-        kept = top.iloc[:counters] - floor
-        kept = kept[kept > 0]
-        out.append(pd.DataFrame({"channel_id": channel, "url": kept.index.get_level_values(1), "est_hits": kept.values.astype("int64")}))
-    if out:
-        yield pd.concat(out, ignore_index=True)
+    held = pd.Series(dtype="int64")
+    for pdf in batches:
+        new = pdf.groupby(["channel_id", "url"], dropna=False, sort=False).size()
+        both = pd.concat([held, new]) if len(held) else new
+        largest = both.groupby(level=[0, 1], dropna=False, sort=False).sum().sort_values(ascending=False)
+        channels = largest.groupby(level=0, dropna=False, sort=False)
+        place = channels.cumcount()
+        next_largest = largest.where(place == counters, 0).groupby(level=0, dropna=False, sort=False).transform("max")
+        held = (largest - next_largest)[(place < counters) & (largest > next_largest)]
+    if len(held):
+        yield held.rename("est_hits").rename_axis(["channel_id", "url"]).reset_index()
 
 
 def approx_top_pages(
@@ -351,17 +347,17 @@ def approx_top_pages(
     ``N`` views.  Reporting estimates of at least
     ``min_share - 1 / (counters + 1)`` of ``N`` (but above ``floor_share``)
     then includes every url with ``min_share`` of the views and none below
-    ``floor_share``.
+    ``floor_share``.  Too few counters to promise that are refused.
     """
+    share = min_share - 1.0 / (counters + 1)
+    if share <= floor_share:
+        raise ValueError(f"{counters} counters can't tell shares of {min_share} from {floor_share}; use more")
     views = events.where(F.col("url").isNotNull()).select("channel_id", "url")
     summary = views.mapInPandas(
         lambda it: _misra_gries(it, counters), "channel_id string, url string, est_hits long"
     )
     est = summary.groupBy("channel_id", "url").agg(F.sum("est_hits").alias("est_hits"))
     totals = views.groupBy("channel_id").agg(F.count(F.lit(1)).alias("_n")).withColumnRenamed("channel_id", "_ch")
-    share = min_share - 1.0 / (counters + 1)
-    if share <= floor_share:
-        share = (min_share + floor_share) / 2
     return (
         est.join(totals, est["channel_id"].eqNullSafe(totals["_ch"]))
         .where(F.col("est_hits") >= F.col("_n") * F.lit(share))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -37,9 +36,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the checkpoint root, for one job's output."""
-    root = checkpoint_root(spark)
-    path = f"{root}/clicktrail/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new, unused path under the checkpoint root, for one job's output; Spark creates it when it writes."""
+    return f"{checkpoint_root(spark)}/clicktrail/{name}-{uuid.uuid4().hex[:12]}"

@@ -19,8 +19,9 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +40,8 @@ from ..schema import (
 
 # Rows per output file when a day is compacted; about 128 MB of page views.
 TARGET_ROWS_PER_FILE = 1_000_000
+# The name that Spark gives to the folder of rows without a partition value.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -66,19 +69,27 @@ def _empty(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def spread_by_day(df: DataFrame, day: str, target_rows: int = TARGET_ROWS_PER_FILE) -> DataFrame:
-    """Shuffle rows so each day's rows go to ``ceil(rows / target_rows)`` tasks.
+def spread_by_day(df: DataFrame, *days: str, target_rows: int = TARGET_ROWS_PER_FILE) -> DataFrame:
+    """Shuffle rows so each partition's rows go to ``ceil(rows / target_rows)`` tasks.
 
-    A plain ``repartition(day)`` would send a whole day to one task; the
-    per-day counts (one row per day, so broadcast) decide how many files a
-    day gets, and a row hash picks the file.
+    ``days`` are the columns that the table is partitioned by.  A plain
+    ``repartition(*days)`` would send a whole day to one task; the per-day
+    counts (one row per day, so broadcast) decide how many files a day gets,
+    and a row hash picks the file.  Rows without a day are kept.
     """
-    per_day = df.groupBy(day).agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(target_rows))).cast("int").alias("_files")
+    names = [f"_day{i}" for i in range(len(days))]
+    per_day = df.groupBy(*[F.col(d).alias(n) for d, n in zip(days, names)]).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(target_rows)).cast("int").alias("_files")
     )
-    cols = df.columns
-    with_file = df.join(F.broadcast(per_day), day).withColumn("_file", F.pmod(F.xxhash64(*cols), F.col("_files")))
-    return with_file.repartition(day, "_file").select(*cols)
+    same = [df[d].eqNullSafe(per_day[n]) for d, n in zip(days, names)]
+    with_file = df.join(F.broadcast(per_day), same).withColumn("_file", F.pmod(F.xxhash64(*df.columns), F.col("_files")))
+    return with_file.repartition(*days, "_file").select(*df.columns)
+
+
+def arrived_between(events: DataFrame, since: dt.datetime | None, until: dt.datetime) -> DataFrame:
+    """Rows with ``since < ingest_ts <= until``; the bound is pushed into a Parquet scan."""
+    found = events.where(F.col("ingest_ts") <= F.lit(until))
+    return found if since is None else found.where(F.col("ingest_ts") > F.lit(since))
 
 
 class Dataset:
@@ -113,6 +124,10 @@ class Dataset:
     def arrivals_path(self) -> str:
         return f"{self.root}/arrivals"
 
+    @property
+    def batch_rejects_path(self) -> str:
+        return f"{self.root}/batch_rejects"
+
     # -- creation ----------------------------------------------------------
     def create(self) -> "Dataset":
         """Create the five empty tables with their declared schemas."""
@@ -126,6 +141,8 @@ class Dataset:
         _empty(s, REJECT_SCHEMA).write.mode("ignore").parquet(self.rejects_path)
         arrivals = type(STORED_EVENT_SCHEMA)(STORED_EVENT_SCHEMA.fields + [T.StructField("batch_date", T.DateType())])
         _empty(s, arrivals).write.mode("ignore").partitionBy("batch_date").parquet(self.arrivals_path)
+        batch_rejects = T.StructType([*REJECT_SCHEMA.fields, T.StructField("batch_date", T.DateType())])
+        _empty(s, batch_rejects).write.mode("ignore").partitionBy("batch_date").parquet(self.batch_rejects_path)
         return self
 
     def import_tables(
@@ -140,16 +157,14 @@ class Dataset:
             self.append_by_arrival_day(events.select(*STORED_COLUMNS))
         if pending is not None:
             (
-                pending.select(*PENDING_SCHEMA.fieldNames())
-                .repartition("run_date")
+                spread_by_day(pending.select(*PENDING_SCHEMA.fieldNames()), "run_date")
                 .write.mode("append")
                 .partitionBy("run_date")
                 .parquet(self.pending_path)
             )
         if sessions is not None:
             (
-                sessions.select(*STORED_SESSION_COLUMNS)
-                .repartition("run_date", "session_date")
+                spread_by_day(sessions.select(*STORED_SESSION_COLUMNS), "run_date", "session_date")
                 .sortWithinPartitions("channel_id", "visitor_id")
                 .write.mode("append")
                 .partitionBy("run_date", "session_date")
@@ -179,6 +194,11 @@ class Dataset:
     def rejects(self) -> DataFrame:
         return self.spark.read.schema(REJECT_SCHEMA).parquet(self.rejects_path)
 
+    def batch_rejects(self) -> DataFrame:
+        """Rejects of the nightly ingest batches."""
+        schema = T.StructType([*REJECT_SCHEMA.fields, T.StructField("batch_date", T.DateType())])
+        return self.spark.read.schema(schema).parquet(self.batch_rejects_path)
+
     def arrivals(self) -> DataFrame:
         schema = type(STORED_EVENT_SCHEMA)(STORED_EVENT_SCHEMA.fields + [T.StructField("batch_date", T.DateType())])
         return self.spark.read.schema(schema).parquet(self.arrivals_path)
@@ -189,14 +209,11 @@ class Dataset:
         The bound on ``ingest_date`` prunes partition folders before any file
         is opened; the bound on ``ingest_ts`` is pushed into the Parquet scan.
         """
-        cond = (F.col("ingest_date") <= F.lit(until.date())) & (F.col("ingest_ts") <= F.lit(until))
-        if since is not None:
-            cond = cond & (F.col("ingest_date") >= F.lit(since.date())) & (F.col("ingest_ts") > F.lit(since))
-        stored = self.events().where(cond)
-        batches = self.arrivals()
+        stored, batches = self.events().where(F.col("ingest_date") <= F.lit(until.date())), self.arrivals()
         if since is not None:
+            stored = stored.where(F.col("ingest_date") >= F.lit(since.date()))
             batches = batches.where(F.col("batch_date") >= F.lit(since.date()))
-        return stored.unionByName(batches.where(cond).select(*STORED_COLUMNS))
+        return arrived_between(stored.unionByName(batches.select(*STORED_COLUMNS)), since, until)
 
     # -- writes ------------------------------------------------------------
     def append_by_arrival_day(self, events: DataFrame) -> None:
@@ -262,7 +279,7 @@ class Dataset:
         out = events.withColumn("ingest_date", utc_date("ingest_ts")).select(*STORED_COLUMNS)
         out.write.mode("overwrite").parquet(f"{self.arrivals_path}/batch_date={day}")
         rejects.select(*REJECT_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.root}/batch_rejects/batch_date={day}"
+            f"{self.batch_rejects_path}/batch_date={day}"
         )
 
     def expire_arrival_batches(self, before: dt.date) -> list[str]:
@@ -306,7 +323,7 @@ class Dataset:
         or the new files of a day.
         """
         (
-            spread_by_day(self.events(), "ingest_date", target_rows)
+            spread_by_day(self.events(), "ingest_date", target_rows=target_rows)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("ingest_date")
@@ -314,47 +331,46 @@ class Dataset:
         )
 
     def erase_visitor(self, visitor_id: str) -> list[tuple[str, int, int]]:
-        """Remove every row of one visitor from events, pending and sessions.
+        """Remove every row of one visitor from the dataset.
 
         Only the partitions holding the visitor are rewritten; every other row
-        stays as it is.  Returns ``(table, rows_removed, rows_left)``.
+        stays as it is.  Returns ``(table, rows_removed, rows_left)``; events
+        of ingest batches count as page views.  Rejected elements whose JSON
+        text names the visitor go as well.
         """
-        v = F.lit(visitor_id)
-        report = []
-        tables = [
-            ("page_views", self.events_path, ["ingest_date"], STORED_EVENT_SCHEMA, self.events),
-            ("pending_views", self.pending_path, ["run_date"], PENDING_SCHEMA, self.pending),
-            ("session_history", self.sessions_path, ["run_date", "session_date"], STORED_SESSION_SCHEMA, self.sessions),
+        theirs = F.col("visitor_id").eqNullSafe(F.lit(visitor_id))
+        named = F.coalesce(F.contains("raw", F.lit(visitor_id)), F.lit(False))
+        events = self._erase(self.events_path, self.events, theirs, "ingest_date")
+        batches = self._erase(self.arrivals_path, self.arrivals, theirs, "batch_date")
+        report = [
+            ("page_views", events[0] + batches[0], events[1] + batches[1]),
+            ("pending_views", *self._erase(self.pending_path, self.pending, theirs, "run_date")),
+            ("session_history", *self._erase(self.sessions_path, self.sessions, theirs, "run_date", "session_date")),
         ]
-        for name, path, parts, schema, reader in tables:
-            df = reader()
-            hit = F.col("visitor_id").eqNullSafe(v)
-            counts = df.groupBy(*parts).agg(
-                F.sum(hit.cast("long")).alias("removed"), F.count(F.lit(1)).alias("rows")
-            )
-            touched = counts.where("removed > 0").collect()
-            removed = sum(r["removed"] for r in touched)
-            if touched:
-                keys = [tuple(r[p] for p in parts) for r in touched]
-                sel = F.lit(False)
-                for k in keys:
-                    c = F.lit(True)
-                    for p, val in zip(parts, k):
-                        c = c & (F.col(p) == F.lit(val))
-                    sel = sel | c
-                keep = reader().where(sel & ~hit)
-                (
-                    keep.select(*schema.fieldNames())
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy(*parts)
-                    .parquet(path)
-                )
-                for r in touched:
-                    if r["removed"] == r["rows"]:
-                        sub = "/".join(f"{p}={r[p].isoformat()}" for p in parts)
-                        part_schema = type(schema)([f for f in schema.fields if f.name not in parts])
-                        _empty(self.spark, part_schema).write.mode("overwrite").parquet(f"{path}/{sub}")
-            left = reader().count()
-            report.append((name, int(removed), int(left)))
+        self._erase(self.rejects_path, self.rejects, named)
+        self._erase(self.batch_rejects_path, self.batch_rejects, named, "batch_date")
         return report
+
+    def _erase(self, path: str, read: Callable[[], DataFrame], gone: Column, *parts: str) -> tuple[int, int]:
+        """Rewrites the partitions that hold rows to erase; the numbers of rows removed and left.
+
+        The rows that stay are checkpointed first, so a stopped rewrite has not
+        lost its only copy.  A partition without such rows is cleared.
+        """
+        rows = read()
+        counts = rows.groupBy(*parts).agg(F.count_if(gone).alias("removed"), F.count(F.lit(1)).alias("rows")).checkpoint()
+        removed, total = counts.agg(F.coalesce(F.sum("removed"), F.lit(0)), F.coalesce(F.sum("rows"), F.lit(0))).first()
+        if not removed:
+            return 0, total
+        stay = rows.where(~gone)
+        if not parts:
+            stay.checkpoint().write.mode("overwrite").parquet(path)
+            return removed, total - removed
+        touched = counts.where("removed > 0").select(*[F.col(p).alias(f"_{p}") for p in parts])
+        stay = stay.join(touched, [F.col(p).eqNullSafe(F.col(f"_{p}")) for p in parts], "left_semi").checkpoint()
+        stay.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+        none = _empty(self.spark, rows.drop(*parts).schema)
+        for row in counts.where("removed = rows").collect():  # no row is left to write, so the folder is still the old one
+            folder = "/".join(f"{p}={row[p].isoformat() if row[p] else NO_DAY}" for p in parts)
+            none.write.mode("overwrite").parquet(f"{path}/{folder}")
+        return removed, total - removed

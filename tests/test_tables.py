@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clicktrail.operators.graph import page_rank
 from clicktrail.plans import rollover as R
+from clicktrail.schema import REJECT_SCHEMA, STORED_SESSION_SCHEMA
 from clicktrail.sources.tables import Dataset
 
 from .helpers import DAY_T, DAY_Y, at, events
@@ -120,3 +121,28 @@ def test_page_rank_matches_power_iteration(spark):
         rank = 0.15 / n + 0.85 * (rank @ p + rank[out == 0].sum() / n)
     assert max(abs(got[u] - rank[idx[u]]) for u in nodes) < 1e-10
     assert abs(sum(got.values()) - 1) < 1e-9
+
+
+def test_erasure_covers_batches_rejects_and_rows_without_a_day(spark, dataset):
+    own, other = ("c", "gone", at(DAY_Y, 5), 0, "/a", None), ("c", "stays", at(DAY_Y, 6), 0, "/a", None)
+    dataset.append_by_arrival_day(events(spark, [own, own, other]).drop("ingest_date"))
+    rejects = spark.createDataFrame(  # made up for the test
+        [(1, 0, '{"visitor_id":"gone"}', "bad_timestamp", at(DAY_Y, 7)), (2, 0, '{"visitor_id":"stays"}', "bad_timestamp", at(DAY_Y, 7))],
+        REJECT_SCHEMA,
+    )
+    dataset.write_arrival_batch(events(spark, [own, other]), rejects, DAY_T)
+    dataset.append_rejects(rejects)
+    sessions = [("c", v, 0, None, None, 0, [], None, DAY_Y) for v in ("gone", "stays")]
+    dataset.import_tables(sessions=spark.createDataFrame(sessions, STORED_SESSION_SCHEMA))
+    dataset.import_tables(sessions=spark.createDataFrame([("c", "gone", 0, None, None, 0, [], None, DAY_T)], STORED_SESSION_SCHEMA))
+    assert dataset.erase_visitor("gone") == [("page_views", 3, 2), ("pending_views", 0, 0), ("session_history", 2, 1)]
+    for table in (dataset.events(), dataset.arrivals(), dataset.sessions()):
+        assert [r.visitor_id for r in table.collect()] == ["stays"]
+    for table in (dataset.rejects(), dataset.batch_rejects()):
+        assert [r.payload_id for r in table.collect()] == [2]
+
+
+def test_rows_without_a_day_are_stored(spark, dataset):
+    rows = [("c", "v", at(DAY_Y, 5), 0, "/a", None, None), ("c", "v", at(DAY_Y, 5), 0, "/a", None, at(DAY_Y, 5))]
+    dataset.append_by_arrival_day(events(spark, rows).drop("ingest_date"))
+    assert {r.ingest_date for r in dataset.events().collect()} == {None, DAY_Y}
