@@ -1,15 +1,19 @@
 """Log-probabilities of documents under a small neural language model.
 
-Each of the most frequent words is a class of its own, and all others share
-classes by their last letters.  A log-bilinear model (Mnih and Hinton 2007)
-predicts the class of a token from the classes of the two before it; within a
-class a word has its share of the training counts.  The model is trained with
-noise-contrastive estimation, which needs no normalisation, and is normalised
-afterwards: matrix products give the log-probabilities for all pairs of classes
-at once, and scoring a text is then a matter of looking them up.
-
-Word counts cover the whole training corpus.  Counts of frequent words go to
-every task; all others stay a table and are joined.
+A log-bilinear model (Mnih and Hinton 2007) predicts each token from the vectors
+of the two before it.  Every word that is frequent enough to learn from has its
+own vectors, and the larger the corpus, the more words are.  The rarer ones with
+the same ending share vectors, and each has its share of their training counts.
+
+To normalise over many words, the model first predicts a word's class, then the
+word among those of its class (Goodman 2001).  The most frequent words are
+classes of their own, the others are classed by their last letters.  Both steps
+are matrix products over many contexts at once.
+
+All texts take part in the training, by noise-contrastive estimation: each task
+goes through its texts, and the tasks' vectors are averaged after each pass.
+Word counts cover all texts too.  Counts of frequent words go to every task; all
+others stay a table and are joined.
 """
 
 from __future__ import annotations
@@ -18,7 +22,6 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -29,14 +32,20 @@ from pyspark.sql import functions as F
 
 from .common import documents, stored
 
-#: Classes of one word (the text's end among them), and shared ones.
-OWN_CLASSES, SHARED_CLASSES = 200, 56
-CLASSES = OWN_CLASSES + SHARED_CLASSES
-#: Counts of so many words go to every task; no longer words than this, so that their size is bounded.
+#: Classes of one word (the text's end among them) at most, and classes by last letters.
+OWN_CLASSES, SHARED_CLASSES = 200, 256
+#: A word has its own vectors if it was seen ``LEAST_SEEN`` times and ``sqrt(tokens) / SPREAD`` times.
+#: So their number grows with the corpus, but is at most ``SPREAD * sqrt(tokens)``.
+LEAST_SEEN, SPREAD = 5, 64
+#: Counts of so many words at least go to every task; no longer words than this, so that their size is bounded.
 FREQUENT_WORDS, FREQUENT_BYTES = 50_000, 200
-#: The neural model learns from about so many tokens; counts come from all.
-TRAINING_TOKENS = 2_000_000
 SIZE, NOISE, BATCH, EPOCHS, RATE = 24, 64, 4096, 3, 0.1
+#: Squares that each row starts with, so that the first batches don't throw it far.
+FIRST_SQUARES = 100.0
+#: A training task has so many tokens at least, as averages of vectors that moved a few steps learn little.
+TASK_TOKENS = 500_000
+#: Tokens that are scored at once, and rows of vectors that are averaged at once.
+BLOCK, AVERAGED_ROWS = 1 << 18, 4096
 #: Words that a task counts before it passes them on.
 COUNTED_WORDS = 300_000
 END = b"\n"  # can't be a word
@@ -50,15 +59,17 @@ class Frequent(dict):
 
 
 class Model(NamedTuple):
+    """A symbol is a word with its own vectors, or all other words of a class."""
+
     numbers: Frequent
-    classes: np.ndarray  # of each frequent word
+    symbols: np.ndarray  # of each frequent word
     logs: np.ndarray  # log10(count + 1) of each frequent word
-    totals: np.ndarray  # of each class: log10 of its training counts, one more for each word and for unknown words
+    totals: np.ndarray  # of each symbol: its training counts, one more for each word and for unknown words
     tokens: int
     distinct: int
-    before: np.ndarray  # (2, CLASSES, SIZE): vectors of the classes one and two tokens back
-    target: np.ndarray  # (CLASSES, SIZE)
-    bias: np.ndarray
+    classes: np.ndarray  # of each symbol
+    own: int  # so many symbols, the first, are classes of their own
+    vectors: np.ndarray  # symbols one token back, symbols two back, symbols to predict, classes to predict; the last column is the bias
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -67,7 +78,7 @@ def tokens_of(text: str | None) -> list[bytes]:
 
 
 def shared_class(word: bytes) -> int:
-    return OWN_CLASSES + zlib.crc32(word[-2:]) % SHARED_CLASSES
+    return zlib.crc32(word[-2:]) % SHARED_CLASSES
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,54 +99,133 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flushed()
 
 
-def class_sequence(own: list[bytes], numbers: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The class of each token, after two ends that stand for what precedes a text."""
-    found = np.zeros(len(own) + 2, np.int64)
-    found[2:] = classes[numbers]
-    for at in np.flatnonzero((numbers < 0) | (found[2:] < 0)).tolist():
-        found[at + 2] = shared_class(own[at])
+def symbol_sequence(own: list[bytes], numbers: np.ndarray, symbols: np.ndarray, others: int) -> np.ndarray:
+    """The symbol of each token, after two ends that stand for what precedes a text.
+
+    ``others`` is the first symbol that stands for the other words of a class.
+    """
+    found = np.zeros(len(own) + 2, np.int32)
+    found[2:] = symbols[numbers]
+    for at in np.flatnonzero(numbers < 0).tolist():
+        found[at + 2] = others + shared_class(own[at])
     return found
 
 
-def train(sequences: np.ndarray, unigram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Vectors and biases from rows of three classes, by noise-contrastive estimation with Adagrad."""
-    rng = np.random.default_rng(0)
-    before, target = rng.normal(0, 0.1, (2, CLASSES, SIZE)), rng.normal(0, 0.1, (CLASSES, SIZE))
-    parts = [before[0], before[1], target, np.log(unigram)]
-    squares = [np.full(p.shape, 1e-4) for p in parts]
-    offset = np.log(NOISE * unigram)
-    for _ in range(EPOCHS):
-        order = rng.permutation(len(sequences))
-        for at in range(0, len(order), BATCH):
-            two, one, word = sequences[order[at : at + BATCH]].T
-            noise = rng.choice(CLASSES, NOISE, p=unigram)
-            context = parts[0][one] + parts[1][two]
-            true = (context * parts[2][word]).sum(axis=1) + parts[3][word] - offset[word]
-            false = context @ parts[2][noise].T + parts[3][noise] - offset[noise]
-            up, down = 1 / (1 + np.exp(true)), 1 / (1 + np.exp(-false))
-            pull = up[:, None] * parts[2][word] - down @ parts[2][noise]
-            steps = [np.zeros(p.shape) for p in parts]
-            np.add.at(steps[0], one, pull)
-            np.add.at(steps[1], two, pull)
-            np.add.at(steps[2], word, up[:, None] * context)
-            np.add.at(steps[2], noise, -(down.T @ context))
-            np.add.at(steps[3], word, up)
-            np.add.at(steps[3], noise, -down.sum(axis=0))
-            for part, square, step in zip(parts, squares, steps, strict=True):
-                step /= len(word)
-                square += step * step
-                part += RATE * step / np.sqrt(square)
-    return np.stack(parts[:2]), parts[2], parts[3]
-
-
-def class_log_probabilities(before: np.ndarray, target: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """log10 P(class | class two back, class one back), for all three."""
-    table = np.empty((CLASSES, CLASSES, CLASSES), np.float32)
-    for two in range(CLASSES):
-        scores = (before[0] + before[1][two]) @ target.T + bias
-        scores -= scores.max(axis=1, keepdims=True)
-        table[two] = (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / math.log(10)
-    return table
+def contexts(vectors: np.ndarray, count: int, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    found = vectors[one] + vectors[count + two]
+    found[:, -1] = 1  # meets the bias
+    return found
+
+
+class Trainer:
+    """Moves a copy of the vectors by noise-contrastive estimation with Adagrad, one step size for each row."""
+
+    def __init__(self, model: Model, squares: np.ndarray, seed: int) -> None:
+        self.vectors, self.squares, self.steps = model.vectors.copy(), squares.copy(), np.zeros(len(squares), np.float32)
+        self.classes, self.own, self.count = model.classes, model.own, len(model.classes)
+        self.rng = np.random.default_rng(seed)
+        among = np.where(np.arange(self.count) < self.own, 0, model.totals)
+        by_class = np.bincount(self.classes, model.totals)
+        self.levels = [(3 * self.count, by_class / by_class.sum()), (2 * self.count, among / among.sum())]
+
+    def move(self, rows: np.ndarray, pulls: np.ndarray) -> None:
+        order = np.argsort(rows, kind="stable")
+        rows = rows[order]
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        rows, pulls = rows[starts], np.add.reduceat(pulls[order], starts, axis=0)
+        self.squares[rows] += (pulls * pulls).mean(axis=1)
+        self.vectors[rows] += RATE * pulls / np.sqrt(self.squares[rows])[:, None]
+        self.steps[rows] += 1
+
+    def learn(self, flat: np.ndarray, at: np.ndarray) -> None:
+        """Learns to predict the symbols at the places ``at`` from the two before them."""
+        at = self.rng.permutation(at)
+        cumulated = [np.cumsum(p) for _, p in self.levels]
+        with np.errstate(divide="ignore"):
+            offsets = [np.log(NOISE * p).astype(np.float32) for _, p in self.levels]
+        for begin in range(0, len(at), BATCH):
+            here = at[begin : begin + BATCH]
+            one, two, word = flat[here - 1], flat[here - 2], flat[here]
+            context = contexts(self.vectors, self.count, one, two)
+            pull, moves = np.zeros_like(context), []
+            shared = np.flatnonzero(word >= self.own)
+            for (first, _), ends, offset, rows, wanted in zip(
+                self.levels, cumulated, offsets, (slice(None), shared), (self.classes[word], word[shared]), strict=True
+            ):
+                if not len(wanted):
+                    continue
+                noise = np.searchsorted(ends, self.rng.random(NOISE) * ends[-1], side="right")
+                own, true, false = context[rows], self.vectors[first + wanted], self.vectors[first + noise]
+                up = 1 / (1 + np.exp(np.einsum("ij,ij->i", own, true) - offset[wanted]))
+                down = 1 / (1 + np.exp(offset[noise] - own @ false.T))
+                pull[rows] += up[:, None] * true - down @ false
+                moves.append((first + np.concatenate([wanted, noise]), np.concatenate([up[:, None] * own, -(down.T @ own)])))
+            pull[:, -1] = 0
+            for rows, pulls in [*moves, (one, pull), (self.count + two, pull)]:
+                self.move(rows, pulls)
+
+
+def train(sequences: DataFrame, model: Model) -> Model:
+    """``model`` after ``EPOCHS`` passes over all ``sequences`` (column ``symbols``)."""
+    context = sequences.sparkSession.sparkContext
+    squares = np.full(len(model.vectors), FIRST_SQUARES, np.float32)
+    sequences = sequences.coalesce(max(1, min(context.defaultParallelism, model.tokens // TASK_TOKENS)))
+    for epoch in range(EPOCHS):
+        shared = context.broadcast((model._replace(numbers=Frequent()), squares))
+
+        def trained(batches: Iterator[pa.RecordBatch], shared=shared, epoch=epoch) -> Iterator[pa.RecordBatch]:
+            trainer = Trainer(*shared.value, epoch)
+            for batch in batches:
+                lists = batch.column(0)
+                flat, starts = lists.flatten().to_numpy(), np.cumsum([0, *lists.value_lengths().to_numpy()])[:-1]
+                predicted = np.ones(len(flat), bool)
+                predicted[starts] = predicted[starts + 1] = False
+                trainer.learn(flat, np.flatnonzero(predicted))
+            rows = np.column_stack([trainer.vectors, trainer.squares])
+            weights = trainer.steps + np.float32(1e-6)  # rows that no task moved stay as they are
+            for part, at in enumerate(range(0, len(rows), AVERAGED_ROWS)):
+                own = weights[at : at + AVERAGED_ROWS, None]
+                found = np.column_stack([rows[at : at + AVERAGED_ROWS] * own, own]).astype(np.float32)
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "sums": pa.array([found.tobytes()], pa.binary())})
+
+        def averaged(table: pa.Table) -> pa.Table:
+            total = sum(np.frombuffer(x.as_py(), np.float32).astype(np.float64) for x in table["sums"]).reshape(-1, SIZE + 3)
+            mean = (total[:, :-1] / total[:, -1:]).astype(np.float32)
+            return pa.table({"part": table["part"][:1], "sums": pa.array([mean.tobytes()], pa.binary())})
+
+        schema = "part int, sums binary"
+        parts = sequences.mapInArrow(trained, schema).groupBy("part").applyInArrow(averaged, schema).collect()
+        rows = np.frombuffer(b"".join(r.sums for r in sorted(parts)), np.float32).reshape(-1, SIZE + 2)
+        model, squares = model._replace(vectors=rows[:, :-1].copy()), rows[:, -1].copy()
+        shared.unpersist()
+    return model
+
+
+def log_probabilities(model: Model, two: np.ndarray, one: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """log10 P(word | two back, one back) for arrays of symbols."""
+
+    def among(context: np.ndarray, targets: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        found = np.empty(len(context), np.float32)
+        for at in range(0, len(context), BATCH):
+            scores = context[at : at + BATCH] @ targets.T
+            scores -= scores.max(axis=1, keepdims=True)
+            own = scores[np.arange(len(scores)), wanted[at : at + BATCH]]
+            found[at : at + BATCH] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+        return found
+
+    count = len(model.classes)
+    context, classes = contexts(model.vectors, count, one, two), model.classes[word]
+    found = among(context, model.vectors[3 * count :], classes)
+    members, order = np.argsort(model.classes, kind="stable"), np.argsort(classes, kind="stable")
+    edges = np.arange(model.own, model.own + SHARED_CLASSES + 1)
+    first, begin = np.searchsorted(model.classes[members], edges), np.searchsorted(classes[order], edges)
+    place = np.empty(count, np.int64)
+    place[members] = np.arange(count)
+    for i in range(SHARED_CLASSES):
+        rows, own = order[begin[i] : begin[i + 1]], members[first[i] : first[i + 1]]
+        if len(rows) and len(own) > 1:
+            found[rows] += among(context[rows], model.vectors[2 * count + own], place[word[rows]] - first[i])
+    return found / math.log(10)
 
 
 def learn(texts: DataFrame) -> tuple[Model, DataFrame]:
@@ -144,46 +234,54 @@ def learn(texts: DataFrame) -> tuple[Model, DataFrame]:
     counted = texts.mapInArrow(count_words, "word binary, class int, n long")
     counts = stored(counted.groupBy("word", "class").agg(F.sum("n").alias("n")))
     by_class = {r["class"]: r for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
+    tokens, distinct = sum(r.n for r in by_class.values()), sum(r.v for r in by_class.values())
     top = counts.where((F.length("word") <= FREQUENT_BYTES) & (F.col("word") != F.lit(END)))
-    top = [(r.word, r["class"], r.n) for r in top.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()]
+    with_vectors = max(OWN_CLASSES - 1, top.where(F.col("n") >= max(LEAST_SEEN, math.sqrt(tokens) / SPREAD)).count())
+    top = [(r.word, r["class"], r.n) for r in top.orderBy(F.desc("n"), "word").limit(max(FREQUENT_WORDS, with_vectors)).collect()]
     ends = counts.where(F.col("word") == F.lit(END)).agg(F.sum("n")).first()[0] or 0
     top = [(END, shared_class(END), ends), *top]
 
-    sums = np.zeros(CLASSES)
+    others = min(len(top), with_vectors + 1)  # the first symbol without a word of its own
+    own = min(others, OWN_CLASSES)
+    totals = np.ones(others + SHARED_CLASSES)
     for k, r in by_class.items():
-        sums[k] = r.n + r.v
-    classes = np.array([i if i < OWN_CLASSES else k for i, (_, k, _) in enumerate(top)] + [-1])  # the last is for all others
-    for i, (_, k, n) in enumerate(top[:OWN_CLASSES]):
-        sums[i] = n + 1
-        sums[k] -= n + 1 if n else 0
-    sums[OWN_CLASSES:] += 1
-    tokens, distinct = sum(r.n for r in by_class.values()), sum(r.v for r in by_class.values())
+        totals[others + k] += r.n + r.v
+    for i, (_, k, n) in enumerate(top[:others]):
+        totals[i] = n + 1
+        totals[others + k] -= n + 1 if n else 0
+    symbols = np.array([i if i < others else others + k for i, (_, k, _) in enumerate(top)] + [-1], np.int32)  # the last is for all others
+    classes = np.array([i if i < own else own + k for i, (_, k, _) in enumerate(top[:others])] + [own + k for k in range(SHARED_CLASSES)])
     numbers = Frequent((word, i) for i, (word, _, _) in enumerate(top))
-    sums[:OWN_CLASSES] = np.maximum(sums[:OWN_CLASSES], 1)
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
         for batch in batches:
             for text in batch.column(0):
-                own = tokens_of(text.as_py())
-                found = class_sequence(own, np.fromiter(map(numbers.__getitem__, own), np.int64, len(own)), classes)
-                columns = [pa.array(found[i : len(own) + i], pa.int16()) for i in range(3)]
-                yield pa.RecordBatch.from_arrays(columns, ["two", "one", "word"])
-
-    share = min(1.0, TRAINING_TOKENS / max(tokens, 1))
-    read = texts.where(F.rand(0) < share).mapInArrow(windows, "two short, one short, word short")
-    sequences = read.toArrow()
-    rows = np.stack([c.to_numpy() for c in sequences.columns], axis=1).astype(np.int64).reshape(-1, 3)
-    model = train(rows, sums / sums.sum())
+                words = tokens_of(text.as_py())
+                found = symbol_sequence(words, np.fromiter(map(known.__getitem__, words), np.int64, len(words)), symbols, others)
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), pa.array(found))], ["symbols"])
+
+    vectors = np.random.default_rng(0).normal(0, 0.1, (3 * len(totals) + own + SHARED_CLASSES, SIZE + 1)).astype(np.float32)
+    vectors[: 2 * len(totals), -1] = 0
+    vectors[2 * len(totals) :, -1] = np.log(np.concatenate([totals / totals[own:].sum(), np.bincount(classes, totals) / totals.sum()]))
     logs = np.log10([n + 1 for _, _, n in top] + [1])
-    return Model(numbers, classes, logs, np.log10(sums), tokens, distinct, *model), counts
+    model = Model(numbers, symbols, logs, totals, tokens, distinct, classes, own, vectors)
+    if not tokens:
+        return model, counts
+    shared = texts.sparkSession.sparkContext.broadcast(numbers)
+    return train(stored(texts.mapInArrow(numbered, "symbols array<int>")), model)._replace(numbers=numbers), counts
 
 
-@lru_cache(1)
-def table_of(parts: bytes) -> np.ndarray:
-    """The normalised model, once for each Python worker."""
-    own = np.frombuffer(parts).reshape(-1)
-    cut = 2 * CLASSES * SIZE, 3 * CLASSES * SIZE
-    return class_log_probabilities(own[: cut[0]].reshape(2, CLASSES, SIZE), own[cut[0] : cut[1]].reshape(CLASSES, SIZE), own[cut[1] :])
+def text_sums(model: Model, totals: np.ndarray, read: list[np.ndarray]) -> np.ndarray:
+    """For each sequence the sum of its symbols' log-probabilities, less the logarithms of their ``totals``."""
+    flat, starts = np.concatenate(read), np.cumsum([0, *map(len, read)])[:-1]
+    found = np.zeros(len(flat))
+    for at in range(2, len(flat), BLOCK):
+        end = min(at + BLOCK, len(flat))
+        word = flat[at:end]
+        found[at:end] = log_probabilities(model, flat[at - 2 : end - 2], flat[at - 1 : end - 1], word) - totals[word]
+    found[starts] = found[starts + 1] = 0  # the ends before each text
+    return np.add.reduceat(found, starts)
 
 
 def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
@@ -193,23 +291,21 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     that of its words by their counts alone.  Missing and empty texts have one
     token, the end.  Rows that repeat are all scored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # FREQUENT_WORDS words at most
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        table = table_of(b"".join(x.tobytes() for x in (own.before, own.target, own.bias)))
+        others, totals = len(own.classes) - SHARED_CLASSES, np.log10(own.totals)
         for batch in batches:
-            rows, rare = [], []
+            rows, rare, read = [], [], []
             for text in batch.column(1):
                 tokens = tokens_of(text.as_py())
                 numbers = np.fromiter(map(own.numbers.__getitem__, tokens), np.int64, len(tokens))
-                seq = class_sequence(tokens, numbers, own.classes)
-                logs = float(own.logs[numbers].sum())
-                context = float(table[seq[:-2], seq[1:-1], seq[2:]].sum(dtype=np.float64) - own.totals[seq[2:]].sum())
+                read.append(symbol_sequence(tokens, numbers, own.symbols, others))
                 rare.append(Counter(tokens[i] for i in np.flatnonzero(numbers < 0).tolist()))
-                rows.append((len(tokens), int((own.logs[numbers] > 0).sum()), logs, context))
+                rows.append((len(tokens), int((own.logs[numbers] > 0).sum()), float(own.logs[numbers].sum())))
             offsets = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
-            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            columns = [*zip(*rows, strict=True), text_sums(own, totals, read)] if rows else [[]] * 4
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
             names, times = pa.array(chain.from_iterable(rare), pa.binary()), pa.array(chain.from_iterable(x.values() for x in rare), pa.int64())
             yield pa.RecordBatch.from_arrays(

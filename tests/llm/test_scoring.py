@@ -52,14 +52,41 @@ def test_counts_and_gain_on_unseen_texts(spark, rows, learned):
 
 def test_probabilities_sum_to_one(learned):
     model, counts = learned
-    table = scoring.class_log_probabilities(model.before, model.target, model.bias)
-    assert np.allclose((10.0 ** table).sum(axis=2), 1, atol=1e-3)
+    symbols = np.arange(len(model.classes))
+    for two, one in ((0, 0), (0, 5), (7, 3), (symbols[-1], 20)):
+        found = scoring.log_probabilities(model, np.full_like(symbols, two), np.full_like(symbols, one), symbols)
+        assert np.isclose((10.0 ** found).sum(), 1, atol=1e-3)
     known = counts.toPandas()
     numbers = [model.numbers[bytes(w)] for w in known.word]
-    classes = np.where(model.classes[numbers] < 0, known["class"], model.classes[numbers])
-    shares = np.bincount(classes, (known.n + 1) / 10.0 ** model.totals[classes], scoring.CLASSES)
-    unknown = 10.0 ** -model.totals[scoring.OWN_CLASSES :]
-    assert np.allclose(shares[: len(set(classes[classes < scoring.OWN_CLASSES]))], 1) and np.allclose(shares[scoring.OWN_CLASSES :] + unknown, 1)
+    others = len(symbols) - scoring.SHARED_CLASSES
+    own = np.where(model.symbols[numbers] < 0, others + known["class"], model.symbols[numbers])
+    shares = np.bincount(own, (known.n + 1) / model.totals[own], len(symbols))
+    assert np.allclose(shares[:others], 1) and np.allclose(shares[others:] + 1 / model.totals[others:], 1)
+
+
+def test_words_beyond_the_most_frequent_depend_on_context(spark):
+    """Made-up texts: each of 600 equally frequent words is always followed by the same one."""
+    rng = np.random.default_rng(5)
+
+    def text():
+        return " ".join(f"a{i}x b{i}x" for i in rng.integers(300, size=100))
+
+    docs = spark.createDataFrame([(i, text()) for i in range(1500)], "doc_id long, text string")
+    found = scoring.score(docs.where("doc_id >= 1400"), *scoring.learn(docs.where("doc_id < 1400"))).collect()
+    assert sum(r.score for r in found) > 0.7 * sum(r.base_score for r in found)  # counts alone: 2.8 a word; the best: 1.2
+
+
+def test_all_texts_are_learned_from(spark, monkeypatch):
+    seen = []
+
+    def train(sequences, model):
+        seen.append(sequences.selectExpr("sum(size(symbols) - 2)").first()[0])
+        return model
+
+    monkeypatch.setattr(scoring, "train", train)
+    docs = spark.range(100).selectExpr("id as doc_id", "repeat('some words ', 15000) as text")
+    model, _ = scoring.learn(docs)
+    assert seen == [model.tokens] == [100 * 30_001]
 
 
 def test_nothing_to_learn_from(spark):
