@@ -30,6 +30,11 @@ class Rule(NamedTuple):
 
 
 KEYWORD = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
+#: The rest of a key block: up to the END line or, without one, as far as lines of base64 text go.
+KEY_BODY = (
+    r"(?:[^-]*+(?:-{1,4}+[^-]++){0,20}+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    r"|(?:\s*+(?:Proc-Type|DEK-Info):[^\n]*+)*+(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{16,}+)++(?:\r?\n[A-Za-z0-9+/]{1,15}+={0,2}+(?![^\r\n]))?+)?+"
+)
 
 RULES = (
     Rule("assign", KEYWORD + r"([A-Za-z0-9+/_.=-]+)", 2, 6),
@@ -39,7 +44,7 @@ RULES = (
     Rule("google", "AIza[A-Za-z0-9_-]{35}"),
     Rule("slack", "xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{5,}\.eyJ[A-Za-z0-9_-]{5,}\.[A-Za-z0-9_-]{5,}"),
-    Rule("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----" + KEY_BODY),
 )
 BASE_KINDS = ("assign", "access", "hex")
 MASK = "[secret]"
@@ -141,7 +146,7 @@ def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with each secret replaced by ``MASK``; a column ``n_chars`` is set to the new length."""
     columns = docs.columns
     rows = with_candidates(docs.drop("kinds", "candidate_id"), rules)
-    for rule in rules:
+    for rule in sorted(rules, key=lambda x: x.kind != "private_key"):  # whole keys first: other rules may match parts of them
         pattern = rule.pattern if rule.group == 0 else rule.pattern.removesuffix("+)") + f"{{{rule.least},}})"
         mask = MASK if rule.group == 0 else "$1=" + MASK
         rows = rows.withColumn("text", searched(rule, F.regexp_replace("text", pattern, mask), F.col("text")))
