@@ -40,8 +40,6 @@ TRAINING_DOCUMENTS = 10_000
 LEXICON_SIZE = 2_000
 #: A term must have been seen in so many different toxic documents, an exception in so many others.
 LEAST_DOCUMENTS = 4
-#: And in such a share of the toxic documents: edited copies of one text don't make its words toxic.
-LEAST_SHARE = 0.02
 #: The weight per word that scores one half: one strong term in about 600 words.
 HALF_DENSITY = 0.008
 #: Words added to each length, so that one term in a very short text doesn't count without measure.
@@ -100,7 +98,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, usable: Column | None = No
         return Lexicon({}, ())
     odds = F.log((F.col("t") + 0.5) / (F.col("c") + 0.5)) - math.log(totals.t / totals.c)
     error = F.sqrt(1 / (F.col("t") + 0.5) + 1 / (F.col("c") + 0.5))
-    counted = found.groupBy("term").agg(toxic.alias("t"), clean.alias("c")).where(F.col("t") >= max(LEAST_DOCUMENTS, LEAST_SHARE * totals.t))
+    counted = found.groupBy("term").agg(toxic.alias("t"), clean.alias("c")).where(F.col("t") >= LEAST_DOCUMENTS)
     strong = counted.select("term", (odds - 2 * error).alias("weight")).where("weight > 1").orderBy(F.desc("weight"), "term")
     weights = {r.term: r.weight for r in strong.limit(LEXICON_SIZE).collect()}
     phrases = found.where(F.col("term").isin(list(weights))).select(

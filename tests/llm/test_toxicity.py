@@ -41,6 +41,20 @@ def test_lexicon_is_learned_and_holds_on_unseen_documents(spark):
     assert kept == {i for i, _, toxic in rows if not toxic}
 
 
+def test_terms_of_few_toxic_documents_are_learned(spark):
+    """Made-up words; one marks most of 400 toxic documents, the other only seven."""
+    rng = np.random.default_rng(6)
+    plain = ["".join(rng.choice(list("abcdefgh"), 5)) for _ in range(300)]
+    rows = []
+    for i in range(2400):
+        own = [str(w) for w in rng.choice(plain, 40)]
+        if i < 400:
+            own[7] = "rotter" if i < 7 else "blighter"
+        rows.append((i, " ".join(own), int(i < 400)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic long")
+    assert set(toxicity.learn_lexicon(docs, docs.select("doc_id", "toxic")).weights) == {"blighter", "rotter"}
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "a")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, None), (2, 1), (None, 0)], "doc_id long, toxic long")
