@@ -163,8 +163,9 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(names, x.rule), x.start, x.end)), ",")
 
-    counts = [
-        F.size(F.filter("spans", lambda x, i=i: x.rule == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(BASE_KINDS)
-    ]
+    def count_of(number: int) -> Column:
+        return F.size(F.filter("spans", lambda x: x.rule == number)).cast("long")
+
+    counts = [count_of(i).alias(f"n_{kind}") for i, kind in enumerate(BASE_KINDS)]
     base = F.filter("spans", lambda x: x.rule < len(BASE_KINDS))
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
