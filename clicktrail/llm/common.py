@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ..runtime import fresh_folder
 
@@ -44,3 +45,24 @@ def filter_texts(docs: DataFrame, passes: Callable[[list[str | None]], list[bool
             yield batch.filter(pa.array(passes(batch.column(at).to_pylist()), pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)
+
+
+def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """``rows`` with ``at``, each row's place in the given order within its ``tree``, and ``n``, the rows of that tree.
+
+    Ranges of rows are sorted apart, and each range starts where the counts of
+    those before it end, so a tree of any size is spread over many tasks.  Rows
+    that tie are numbered in any order.  The result reads from a stored table.
+    """
+    ids = F.monotonically_increasing_id()
+    ties = rows.withColumn("_tie", ids)
+    ordered = ties.repartitionByRange("tree", *order, "_tie").sortWithinPartitions("tree", *order, "_tie").drop("_tie")
+    placed = stored(ordered.withColumn("_id", ids))
+    ranges = placed.groupBy("tree", F.shiftright("_id", 33).alias("_range")).agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"))
+    before = Window.partitionBy("tree").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.select(
+        F.col("tree").alias("_tree"), "_range", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"),
+        F.sum("_rows").over(Window.partitionBy("tree")).alias("n"),
+    )
+    same = (F.col("tree") == F.col("_tree")) & (F.shiftright("_id", 33) == F.col("_range"))
+    return placed.join(starts, same).withColumn("at", F.col("_id") + F.col("_shift")).drop("_id", "_tree", "_range", "_shift")
