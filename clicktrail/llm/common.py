@@ -24,15 +24,15 @@ def words(text: str | None) -> list[bytes]:
     return text.encode().split() if text else []
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """The same rows, written as a table under the shared checkpoint folder and read again.
+def stored(df: DataFrame, *by: str) -> DataFrame:
+    """The same rows, written as a table under the shared checkpoint folder, in folders ``by`` these columns, and read again.
 
     Used where several steps read one result: it is computed once, a lost
     executor costs only the tasks it was running, and later joins know the
     table's true size, which a checkpoint does not tell them.
     """
     path = f"{fresh_folder(df.sparkSession, 'llm')}/rows"
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

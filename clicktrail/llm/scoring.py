@@ -7,11 +7,14 @@ the same ending share vectors, and each has its share of their training counts.
 
 To normalise over many words, the model first predicts a word's class, then the
 word among those of its class (Goodman 2001).  The most frequent words are
-classes of their own, the others are classed by their last letters.  Both steps
-are matrix products over many contexts at once.
-
-All texts take part in the training, by noise-contrastive estimation: each task
-goes through its texts, and the tasks' vectors are averaged after each pass.
+classes of their own.  The others are sorted by their last letters and cut into
+classes of equal size, as many as make both steps equally long; the endings that
+rare words share are a class too.  Both steps are matrix products over many
+contexts at once, and each different context is normalised once.
+
+All texts take part in the training, by noise-contrastive estimation.  It goes in
+rounds: in each, some tasks learn from texts that no other round has, and then
+their vectors are averaged.  So a lost executor costs one task of one round.
 Word counts cover all texts too.  Counts of frequent words go to every task; all
 others stay a table and are joined.
 """
@@ -32,20 +35,25 @@ from pyspark.sql import functions as F
 
 from .common import documents, stored
 
-#: Classes of one word (the text's end among them) at most, and classes by last letters.
-OWN_CLASSES, SHARED_CLASSES = 200, 256
+#: Classes of one word (the text's end among them) at most, and endings for words without vectors.
+OWN_CLASSES, ENDINGS = 64, 128
 #: A word has its own vectors if it was seen ``LEAST_SEEN`` times and ``sqrt(tokens) / SPREAD`` times.
-#: So their number grows with the corpus, but is at most ``SPREAD * sqrt(tokens)``.
-LEAST_SEEN, SPREAD = 5, 64
+#: So their number grows with the corpus, but is at most ``SPREAD * sqrt(tokens)``, and ``MOST_VECTORS``,
+#: which bounds what each task and the driver hold at about 200 MB.
+LEAST_SEEN, SPREAD, MOST_VECTORS = 5, 64, 250_000
 #: Counts of so many words at least go to every task; no longer words than this, so that their size is bounded.
 FREQUENT_WORDS, FREQUENT_BYTES = 50_000, 200
-SIZE, NOISE, BATCH, EPOCHS, RATE = 24, 64, 4096, 3, 0.1
+SIZE, NOISE, STEP, RATE = 15, 32, 512, 0.2
 #: Squares that each row starts with, so that the first batches don't throw it far.
-FIRST_SQUARES = 100.0
-#: A training task has so many tokens at least, as averages of vectors that moved a few steps learn little.
-TASK_TOKENS = 500_000
+FIRST_SQUARES = 10.0
+#: Tokens of a training task: at least (averages of vectors that moved a few steps learn little) and at most.
+TASK_TOKENS = (250_000, 2_000_000)
+#: Small collections are gone through again until so many tokens were learned from, but not more often than this.
+LEARNED_TOKENS, MOST_PASSES = 10_000_000, 5
 #: Tokens that are scored at once, and rows of vectors that are averaged at once.
 BLOCK, AVERAGED_ROWS = 1 << 18, 4096
+#: Contexts that are normalised at once.
+ROWS = 512
 #: Words that a task counts before it passes them on.
 COUNTED_WORDS = 300_000
 END = b"\n"  # can't be a word
@@ -59,7 +67,7 @@ class Frequent(dict):
 
 
 class Model(NamedTuple):
-    """A symbol is a word with its own vectors, or all other words of a class."""
+    """A symbol is a word with its own vectors, or all other words with an ending."""
 
     numbers: Frequent
     symbols: np.ndarray  # of each frequent word
@@ -77,18 +85,18 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text.encode().lower().split() if text else []), END]
 
 
-def shared_class(word: bytes) -> int:
-    return zlib.crc32(word[-2:]) % SHARED_CLASSES
+def ending(word: bytes) -> int:
+    return zlib.crc32(word[-2:]) % ENDINGS
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``word, class, n``; a word comes once for each ``COUNTED_WORDS`` different ones at most."""
+    """``word, ending, n``; a word comes once for each ``COUNTED_WORDS`` different ones at most."""
     counts: Counter[bytes] = Counter()
 
     def flushed() -> pa.RecordBatch:
-        own = [shared_class(w) for w in counts]
+        own = [ending(w) for w in counts]
         columns = [pa.array(counts.keys(), pa.binary()), pa.array(own, pa.int32()), pa.array(counts.values(), pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["word", "class", "n"])
+        return pa.RecordBatch.from_arrays(columns, ["word", "ending", "n"])
 
     for batch in batches:
         for text in batch.column(0):
@@ -102,17 +110,19 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def symbol_sequence(own: list[bytes], numbers: np.ndarray, symbols: np.ndarray, others: int) -> np.ndarray:
     """The symbol of each token, after two ends that stand for what precedes a text.
 
-    ``others`` is the first symbol that stands for the other words of a class.
+    ``others`` is the first symbol that stands for an ending.
     """
     found = np.zeros(len(own) + 2, np.int32)
     found[2:] = symbols[numbers]
     for at in np.flatnonzero(numbers < 0).tolist():
-        found[at + 2] = others + shared_class(own[at])
+        found[at + 2] = others + ending(own[at])
     return found
 
 
-def contexts(vectors: np.ndarray, count: int, one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    found = vectors[one] + vectors[count + two]
+def contexts(vectors: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """What the rows of the two symbols before a token predict."""
+    found = vectors.take(one, axis=0)
+    found += vectors.take(two, axis=0)
     found[:, -1] = 1  # meets the bias
     return found
 
@@ -122,59 +132,76 @@ class Trainer:
 
     def __init__(self, model: Model, squares: np.ndarray, seed: int) -> None:
         self.vectors, self.squares, self.steps = model.vectors.copy(), squares.copy(), np.zeros(len(squares), np.float32)
+        self.flat_pulls, self.columns = np.zeros(self.vectors.size, np.float32), np.arange(self.vectors.shape[1])
+        self.pulls = self.flat_pulls.reshape(self.vectors.shape)
         self.classes, self.own, self.count = model.classes, model.own, len(model.classes)
         self.rng = np.random.default_rng(seed)
         among = np.where(np.arange(self.count) < self.own, 0, model.totals)
         by_class = np.bincount(self.classes, model.totals)
-        self.levels = [(3 * self.count, by_class / by_class.sum()), (2 * self.count, among / among.sum())]
+        shares = [(3 * self.count, by_class / by_class.sum()), (2 * self.count, among / max(among.sum(), 1))]
+        with np.errstate(divide="ignore"):
+            self.levels = [(first, np.cumsum(p), np.log(NOISE * p).astype(np.float32)) for first, p in shares]
 
     def move(self, rows: np.ndarray, pulls: np.ndarray) -> None:
-        order = np.argsort(rows, kind="stable")
-        rows = rows[order]
-        starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        rows, pulls = rows[starts], np.add.reduceat(pulls[order], starts, axis=0)
-        self.squares[rows] += (pulls * pulls).mean(axis=1)
-        self.vectors[rows] += RATE * pulls / np.sqrt(self.squares[rows])[:, None]
-        self.steps[rows] += 1
+        """Adds up the pulls at each row, then moves it once; a row that comes again is set to the same values again."""
+        np.add.at(self.flat_pulls, (rows[:, None] * len(self.columns) + self.columns).ravel(), pulls.ravel())
+        total = self.pulls.take(rows, axis=0)
+        squares = self.squares[rows] + np.einsum("ij,ij->i", total, total) / len(self.columns)
+        self.squares[rows], self.steps[rows], self.pulls[rows] = squares, self.steps[rows] + 1, 0
+        total *= (RATE / np.sqrt(squares))[:, None]
+        self.vectors[rows] = self.vectors.take(rows, axis=0) + total
 
     def learn(self, flat: np.ndarray, at: np.ndarray) -> None:
         """Learns to predict the symbols at the places ``at`` from the two before them."""
         at = self.rng.permutation(at)
-        cumulated = [np.cumsum(p) for _, p in self.levels]
-        with np.errstate(divide="ignore"):
-            offsets = [np.log(NOISE * p).astype(np.float32) for _, p in self.levels]
-        for begin in range(0, len(at), BATCH):
-            here = at[begin : begin + BATCH]
-            one, two, word = flat[here - 1], flat[here - 2], flat[here]
-            context = contexts(self.vectors, self.count, one, two)
-            pull, moves = np.zeros_like(context), []
+        for begin in range(0, len(at), STEP):
+            here = at[begin : begin + STEP]
+            one, two, word = flat[here - 1], self.count + flat[here - 2], flat[here]
+            context = contexts(self.vectors, one, two)
+            pull, rows, pulls = np.zeros_like(context), [one, two], []
             shared = np.flatnonzero(word >= self.own)
-            for (first, _), ends, offset, rows, wanted in zip(
-                self.levels, cumulated, offsets, (slice(None), shared), (self.classes[word], word[shared]), strict=True
-            ):
+            for (first, ends, offset), which, wanted in zip(self.levels, (None, shared), (self.classes[word], word[shared]), strict=True):
                 if not len(wanted):
                     continue
                 noise = np.searchsorted(ends, self.rng.random(NOISE) * ends[-1], side="right")
-                own, true, false = context[rows], self.vectors[first + wanted], self.vectors[first + noise]
+                own = context if which is None else context.take(which, axis=0)
+                true, false = self.vectors.take(first + wanted, axis=0), self.vectors.take(first + noise, axis=0)
                 up = 1 / (1 + np.exp(np.einsum("ij,ij->i", own, true) - offset[wanted]))
-                down = 1 / (1 + np.exp(offset[noise] - own @ false.T))
-                pull[rows] += up[:, None] * true - down @ false
-                moves.append((first + np.concatenate([wanted, noise]), np.concatenate([up[:, None] * own, -(down.T @ own)])))
+                down = own @ false.T
+                np.subtract(offset[noise], down, out=down)
+                np.exp(down, out=down)
+                down += 1
+                np.reciprocal(down, out=down)
+                true *= up[:, None]
+                true -= down @ false
+                if which is None:
+                    pull += true
+                else:
+                    pull[which] += true
+                rows += [first + wanted, first + noise]
+                pulls += [up[:, None] * own, -(own.T @ down).T]
             pull[:, -1] = 0
-            for rows, pulls in [*moves, (one, pull), (self.count + two, pull)]:
-                self.move(rows, pulls)
+            self.move(np.concatenate(rows), np.concatenate([pull, pull, *pulls]))
+
 
+def rounds_of(tokens: int, cores: int) -> tuple[int, int]:
+    """How many tasks learn at once, and how many such rounds one pass over all texts takes."""
+    least, most = TASK_TOKENS
+    tasks = max(1, min(cores, tokens // least))
+    return tasks, math.ceil(tokens / (tasks * most))
 
-def train(sequences: DataFrame, model: Model) -> Model:
-    """``model`` after ``EPOCHS`` passes over all ``sequences`` (column ``symbols``)."""
+
+def train(sequences: DataFrame, model: Model, tasks: int, rounds: int) -> Model:
+    """``model`` after going through all ``sequences`` (columns ``symbols, round``)."""
     context = sequences.sparkSession.sparkContext
     squares = np.full(len(model.vectors), FIRST_SQUARES, np.float32)
-    sequences = sequences.coalesce(max(1, min(context.defaultParallelism, model.tokens // TASK_TOKENS)))
-    for epoch in range(EPOCHS):
+    passes = min(MOST_PASSES, math.ceil(LEARNED_TOKENS / model.tokens))
+    for number in range(passes * rounds):
         shared = context.broadcast((model._replace(numbers=Frequent()), squares))
+        texts = sequences.where(F.col("round") == number % rounds).select("symbols").coalesce(tasks)
 
-        def trained(batches: Iterator[pa.RecordBatch], shared=shared, epoch=epoch) -> Iterator[pa.RecordBatch]:
-            trainer = Trainer(*shared.value, epoch)
+        def trained(batches: Iterator[pa.RecordBatch], shared=shared, number=number) -> Iterator[pa.RecordBatch]:
+            trainer = Trainer(*shared.value, number)
             for batch in batches:
                 lists = batch.column(0)
                 flat, starts = lists.flatten().to_numpy(), np.cumsum([0, *lists.value_lengths().to_numpy()])[:-1]
@@ -194,63 +221,69 @@ def train(sequences: DataFrame, model: Model) -> Model:
             return pa.table({"part": table["part"][:1], "sums": pa.array([mean.tobytes()], pa.binary())})
 
         schema = "part int, sums binary"
-        parts = sequences.mapInArrow(trained, schema).groupBy("part").applyInArrow(averaged, schema).collect()
+        parts = texts.mapInArrow(trained, schema).groupBy("part").applyInArrow(averaged, schema).collect()
         rows = np.frombuffer(b"".join(r.sums for r in sorted(parts)), np.float32).reshape(-1, SIZE + 2)
         model, squares = model._replace(vectors=rows[:, :-1].copy()), rows[:, -1].copy()
         shared.unpersist()
     return model
 
 
+def log_sums(context: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each context the logarithm of the sum of its targets' exponentiated scores; a few rows at a time, to stay in the cache."""
+    found, targets = np.empty(len(context), np.float32), np.ascontiguousarray(targets.T)
+    for at in range(0, len(context), ROWS):
+        scores = context[at : at + ROWS] @ targets
+        most = scores.max(axis=1)
+        scores -= most[:, None]
+        found[at : at + ROWS] = most + np.log(np.exp(scores, out=scores).sum(axis=1))
+    return found
+
+
 def log_probabilities(model: Model, two: np.ndarray, one: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """log10 P(word | two back, one back) for arrays of symbols."""
-
-    def among(context: np.ndarray, targets: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        found = np.empty(len(context), np.float32)
-        for at in range(0, len(context), BATCH):
-            scores = context[at : at + BATCH] @ targets.T
-            scores -= scores.max(axis=1, keepdims=True)
-            own = scores[np.arange(len(scores)), wanted[at : at + BATCH]]
-            found[at : at + BATCH] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
-        return found
-
-    count = len(model.classes)
-    context, classes = contexts(model.vectors, count, one, two), model.classes[word]
-    found = among(context, model.vectors[3 * count :], classes)
+    """log10 P(word | two back, one back) for arrays of symbols; each different context is normalised once."""
+    count, vectors = len(model.classes), model.vectors
+    pairs, which = np.unique(one.astype(np.int64) * count + two, return_inverse=True)
+    different = contexts(vectors, pairs // count, count + pairs % count)
+    context, classes = different.take(which, axis=0), model.classes[word]
+    found = np.einsum("ij,ij->i", context, vectors.take(3 * count + classes, axis=0)) - log_sums(different, vectors[3 * count :])[which]
     members, order = np.argsort(model.classes, kind="stable"), np.argsort(classes, kind="stable")
-    edges = np.arange(model.own, model.own + SHARED_CLASSES + 1)
+    edges = np.arange(model.own, len(vectors) - 3 * count + 1)
     first, begin = np.searchsorted(model.classes[members], edges), np.searchsorted(classes[order], edges)
-    place = np.empty(count, np.int64)
-    place[members] = np.arange(count)
-    for i in range(SHARED_CLASSES):
+    for i in range(len(edges) - 1):
         rows, own = order[begin[i] : begin[i + 1]], members[first[i] : first[i + 1]]
         if len(rows) and len(own) > 1:
-            found[rows] += among(context[rows], model.vectors[2 * count + own], place[word[rows]] - first[i])
+            here = context.take(rows, axis=0)
+            found[rows] += np.einsum("ij,ij->i", here, vectors.take(2 * count + word[rows], axis=0)) - log_sums(here, vectors[2 * count + own])
     return found / math.log(10)
 
 
 def learn(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """A model of the column ``text`` (missing: empty), and the table ``word, class, n`` of all counts."""
+    """A model of the column ``text`` (missing: empty), and the table ``word, ending, n`` of all counts."""
     texts = texts.select("text")
-    counted = texts.mapInArrow(count_words, "word binary, class int, n long")
-    counts = stored(counted.groupBy("word", "class").agg(F.sum("n").alias("n")))
-    by_class = {r["class"]: r for r in counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
-    tokens, distinct = sum(r.n for r in by_class.values()), sum(r.v for r in by_class.values())
+    counted = texts.mapInArrow(count_words, "word binary, ending int, n long")
+    counts = stored(counted.groupBy("word", "ending").agg(F.sum("n").alias("n")))
+    by_ending = {r.ending: r for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
+    tokens, distinct = sum(r.n for r in by_ending.values()), sum(r.v for r in by_ending.values())
     top = counts.where((F.length("word") <= FREQUENT_BYTES) & (F.col("word") != F.lit(END)))
-    with_vectors = max(OWN_CLASSES - 1, top.where(F.col("n") >= max(LEAST_SEEN, math.sqrt(tokens) / SPREAD)).count())
-    top = [(r.word, r["class"], r.n) for r in top.orderBy(F.desc("n"), "word").limit(max(FREQUENT_WORDS, with_vectors)).collect()]
+    with_vectors = top.where(F.col("n") >= max(LEAST_SEEN, math.sqrt(tokens) / SPREAD)).count()
+    with_vectors = min(max(OWN_CLASSES - 1, with_vectors), MOST_VECTORS)
+    top = [(r.word, r.ending, r.n) for r in top.orderBy(F.desc("n"), "word").limit(max(FREQUENT_WORDS, with_vectors)).collect()]
     ends = counts.where(F.col("word") == F.lit(END)).agg(F.sum("n")).first()[0] or 0
-    top = [(END, shared_class(END), ends), *top]
+    top = [(END, ending(END), ends), *top]
 
     others = min(len(top), with_vectors + 1)  # the first symbol without a word of its own
     own = min(others, OWN_CLASSES)
-    totals = np.ones(others + SHARED_CLASSES)
-    for k, r in by_class.items():
+    totals = np.ones(others + ENDINGS)
+    for k, r in by_ending.items():
         totals[others + k] += r.n + r.v
     for i, (_, k, n) in enumerate(top[:others]):
         totals[i] = n + 1
         totals[others + k] -= n + 1 if n else 0
     symbols = np.array([i if i < others else others + k for i, (_, k, _) in enumerate(top)] + [-1], np.int32)  # the last is for all others
-    classes = np.array([i if i < own else own + k for i, (_, k, _) in enumerate(top[:others])] + [own + k for k in range(SHARED_CLASSES)])
+    in_classes = sorted(range(own, others), key=lambda i: top[i][0][::-1])
+    count = math.ceil(math.sqrt(len(in_classes)))
+    classes = np.full(len(totals), own + count)  # the last is that of the endings
+    classes[:own], classes[in_classes] = np.arange(own), own + np.arange(len(in_classes)) * count // max(len(in_classes), 1)
     numbers = Frequent((word, i) for i, (word, _, _) in enumerate(top))
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,7 +294,7 @@ def learn(texts: DataFrame) -> tuple[Model, DataFrame]:
                 found = symbol_sequence(words, np.fromiter(map(known.__getitem__, words), np.int64, len(words)), symbols, others)
                 yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), pa.array(found))], ["symbols"])
 
-    vectors = np.random.default_rng(0).normal(0, 0.1, (3 * len(totals) + own + SHARED_CLASSES, SIZE + 1)).astype(np.float32)
+    vectors = np.random.default_rng(0).normal(0, 0.1, (3 * len(totals) + own + count + 1, SIZE + 1)).astype(np.float32)
     vectors[: 2 * len(totals), -1] = 0
     vectors[2 * len(totals) :, -1] = np.log(np.concatenate([totals / totals[own:].sum(), np.bincount(classes, totals) / totals.sum()]))
     logs = np.log10([n + 1 for _, _, n in top] + [1])
@@ -269,7 +302,11 @@ def learn(texts: DataFrame) -> tuple[Model, DataFrame]:
     if not tokens:
         return model, counts
     shared = texts.sparkSession.sparkContext.broadcast(numbers)
-    return train(stored(texts.mapInArrow(numbered, "symbols array<int>")), model)._replace(numbers=numbers), counts
+    tasks, rounds = rounds_of(tokens, texts.sparkSession.sparkContext.defaultParallelism)
+    place = F.monotonically_increasing_id()
+    dealt = texts.mapInArrow(numbered, "symbols array<int>").select("symbols", (place % rounds).alias("round"), (place % (rounds * tasks)).alias("part"))
+    sequences = stored(dealt.repartition("round", "part").drop("part"), "round")
+    return train(sequences, model, tasks, rounds)._replace(numbers=numbers), counts
 
 
 def text_sums(model: Model, totals: np.ndarray, read: list[np.ndarray]) -> np.ndarray:
@@ -295,7 +332,7 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        others, totals = len(own.classes) - SHARED_CLASSES, np.log10(own.totals)
+        others, totals = len(own.classes) - ENDINGS, np.log10(own.totals)
         for batch in batches:
             rows, rare, read = [], [], []
             for text in batch.column(1):

@@ -58,8 +58,8 @@ def test_probabilities_sum_to_one(learned):
         assert np.isclose((10.0 ** found).sum(), 1, atol=1e-3)
     known = counts.toPandas()
     numbers = [model.numbers[bytes(w)] for w in known.word]
-    others = len(symbols) - scoring.SHARED_CLASSES
-    own = np.where(model.symbols[numbers] < 0, others + known["class"], model.symbols[numbers])
+    others = len(symbols) - scoring.ENDINGS
+    own = np.where(model.symbols[numbers] < 0, others + known.ending, model.symbols[numbers])
     shares = np.bincount(own, (known.n + 1) / model.totals[own], len(symbols))
     assert np.allclose(shares[:others], 1) and np.allclose(shares[others:] + 1 / model.totals[others:], 1)
 
@@ -79,7 +79,7 @@ def test_words_beyond_the_most_frequent_depend_on_context(spark):
 def test_all_texts_are_learned_from(spark, monkeypatch):
     seen = []
 
-    def train(sequences, model):
+    def train(sequences, model, *rounds):
         seen.append(sequences.selectExpr("sum(size(symbols) - 2)").first()[0])
         return model
 
