@@ -89,6 +89,15 @@ REJECT_SCHEMA = T.StructType(
     ]
 )
 
+# Rejected elements that were mended, and the arrival time their events are stored under.
+RECOVERED_SCHEMA = T.StructType(
+    [
+        T.StructField("payload_id", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("ingest_ts", T.TimestampType()),
+    ]
+)
+
 RUN_SCHEMA = T.StructType(
     [
         T.StructField("run_date", T.DateType()),

@@ -9,6 +9,7 @@ A dataset is a folder holding these tables:
 * ``sessions`` written sessions, partitioned by ``run_date``, ``session_date``
 * ``runs``     one row per finished daily run
 * ``rejects``  body elements that could not be stored, with a reason
+* ``recovered`` which of those were mended and stored later
 
 Every change is a Spark write: appends add files, and replacing a day or a
 run overwrites exactly that partition folder, so a rerun replaces rather
@@ -29,6 +30,7 @@ from ..functions.time import as_date, utc_date
 from ..schema import (
     EVENT_COLUMNS,
     PENDING_SCHEMA,
+    RECOVERED_SCHEMA,
     REJECT_SCHEMA,
     RUN_LOG_SCHEMA,
     RUN_SCHEMA,
@@ -139,6 +141,7 @@ class Dataset:
         )
         _empty(s, RUN_LOG_SCHEMA).write.mode("ignore").parquet(self.runs_path)
         _empty(s, REJECT_SCHEMA).write.mode("ignore").parquet(self.rejects_path)
+        _empty(s, RECOVERED_SCHEMA).write.mode("ignore").parquet(self.recovered_path)
         arrivals = type(STORED_EVENT_SCHEMA)(STORED_EVENT_SCHEMA.fields + [T.StructField("batch_date", T.DateType())])
         _empty(s, arrivals).write.mode("ignore").partitionBy("batch_date").parquet(self.arrivals_path)
         batch_rejects = T.StructType([*REJECT_SCHEMA.fields, T.StructField("batch_date", T.DateType())])
@@ -270,6 +273,33 @@ class Dataset:
         row = [(as_date(run_date), run_at, started_at, finished) + extra]
         self.spark.createDataFrame(row, RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.runs_path)
 
+    @property
+    def recovered_path(self) -> str:
+        return f"{self.root}/recovered"
+
+    def recovered(self) -> DataFrame:
+        """Which rejected elements were recovered, and under which arrival time they are stored."""
+        return self.spark.read.schema(RECOVERED_SCHEMA).parquet(self.recovered_path)
+
+    def append_recovered(self, events: DataFrame, at: dt.datetime) -> DataFrame:
+        """Store recovered events (``payload_id, pos`` and the event columns) as arrived ``at``, each only once.
+
+        Each element is first noted with its arrival time; then the events are
+        appended that the table lacks under the times noted.  So a second call,
+        at whatever time, adds nothing, and one after a stop adds what is missing.
+        Returns ``events`` with ``ingest_ts`` and ``ingest_date``.
+        """
+        noted = self.recovered()
+        events.join(noted, ["payload_id", "pos"], "left_anti").select("payload_id", "pos", F.lit(at).alias("ingest_ts")).write.mode("append").parquet(
+            self.recovered_path
+        )
+        noted = self.recovered()
+        wanted = events.join(noted, ["payload_id", "pos"]).withColumn("ingest_date", utc_date("ingest_ts")).checkpoint()
+        times = noted.select("ingest_ts").distinct()
+        stored = self.events().join(F.broadcast(times), "ingest_ts", "left_semi").select(*STORED_COLUMNS)
+        self.append_by_arrival_day(wanted.select(*STORED_COLUMNS).exceptAll(stored))
+        return wanted
+
     def append_rejects(self, rejects: DataFrame) -> None:
         rejects.select(*REJECT_SCHEMA.fieldNames()).write.mode("append").parquet(self.rejects_path)
 
@@ -313,23 +343,6 @@ class Dataset:
             self._clear_partition(self.pending_path, "run_date", day, PENDING_SCHEMA)
         return dropped
 
-    def compact_event_days(self, target_rows: int = TARGET_ROWS_PER_FILE) -> None:
-        """Rewrite each arrival day into files of about ``target_rows`` rows.
-
-        The number of files per day comes from a per-day count (one row per
-        day), so a large day is spread over many tasks and a small one
-        becomes a single file.  Dynamic partition overwrite stages the new
-        files and swaps each day's folder at commit, so readers see the old
-        or the new files of a day.
-        """
-        (
-            spread_by_day(self.events(), "ingest_date", target_rows=target_rows)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ingest_date")
-            .parquet(self.events_path)
-        )
-
     def erase_visitor(self, visitor_id: str) -> list[tuple[str, int, int]]:
         """Remove every row of one visitor from the dataset.
 

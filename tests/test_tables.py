@@ -82,12 +82,9 @@ def test_empty_pending_clears_earlier_attempt(spark, dataset):
     assert dataset.pending().count() == 0
 
 
-def test_expire_compact_and_erase(spark, dataset):
+def test_expire_and_erase(spark, dataset):
     ev = midnight_scenario(spark)
     dataset.append_by_arrival_day(ev.drop("ingest_date"))
-    before = sorted(map(tuple, dataset.events().collect()))
-    dataset.compact_event_days(target_rows=10)
-    assert sorted(map(tuple, dataset.events().collect())) == before
     dataset.expire_event_days(DAY_T)
     dataset.expire_event_days(DAY_T)
     assert dataset.events().count() == 46
