@@ -76,9 +76,9 @@ def exit_pages(sessions: DataFrame, k: int = 20) -> DataFrame:
     return _ranked_pages(sessions, F.array_max("hits"), k)
 
 
-def _durations(sessions: DataFrame) -> DataFrame:
+def _durations(sessions: DataFrame, *keys: str) -> DataFrame:
     timed = sessions.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
-    return timed.select("channel_id", seconds_between("end_time", "start_time").alias("duration"))
+    return timed.select(*(keys or ["channel_id"]), seconds_between("end_time", "start_time").alias("duration"))
 
 
 # Value buckets per doubling of |value| in exact_quantiles: ~1.1% wide.
@@ -142,6 +142,24 @@ def session_duration_stats(sessions: DataFrame) -> DataFrame:
     )
 
 
+def session_length_by_segment(sessions: DataFrame, segments: DataFrame) -> DataFrame:
+    """Sessions, visitors and exact length quantiles of each behaviour segment (``visitor_id, segment``).
+
+    Sessions of visitors without a segment, cookie-less ones among them, are
+    the segment NULL.
+    """
+    own = segments.where("visitor_id is not null").select("visitor_id", "segment")
+    lengths = _durations(sessions.join(own, "visitor_id", "left"), "segment", "visitor_id")
+    visitors = lengths.groupBy("segment", "visitor_id").agg(F.count("*").alias("n"), F.sum("duration").alias("total"))
+    basic = visitors.groupBy(F.col("segment").alias("_segment")).agg(
+        F.count("visitor_id").alias("visitors"), (F.sum("total") / F.sum("n")).alias("mean_seconds")
+    )
+    quantiles = exact_quantiles(lengths, "segment", "duration", {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99})
+    return quantiles.join(basic, F.col("segment").eqNullSafe(F.col("_segment"))).select(
+        "segment", "visitors", "sessions", "mean_seconds", "p50_seconds", "p90_seconds", "p99_seconds"
+    )
+
+
 def approx_duration_quantiles(sessions: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile from a mergeable quantile sketch.
 

@@ -102,7 +102,7 @@ def close_sessions(events: DataFrame, cutoff, inclusive: bool = False) -> DataFr
 
 
 def visitor_segments(events: DataFrame, grace: dt.timedelta = DEFAULT_GRACE) -> DataFrame:
-    """Segment number of every active (visitor, UTC day).
+    """Segment number of every active (visitor, UTC day), and when that segment ends.
 
     Consecutive hits ``a`` and ``b`` of a visitor are in different segments
     exactly when ``b > deadline(a)``.  Within a day that never happens, so
@@ -111,7 +111,7 @@ def visitor_segments(events: DataFrame, grace: dt.timedelta = DEFAULT_GRACE) ->
     visitor's group is bounded by the number of days, not by their hits.
     """
     days = events.groupBy("visitor_id", utc_date("timestamp").alias("day")).agg(
-        F.min("timestamp").alias("first_ts")
+        F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")
     )
     by_day = Window.partitionBy("visitor_id").orderBy("day")
     prev_day = F.lag("day").over(by_day)
@@ -120,18 +120,22 @@ def visitor_segments(events: DataFrame, grace: dt.timedelta = DEFAULT_GRACE) ->
         "segment", F.sum("_start").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     last = F.max("segment").over(Window.partitionBy("visitor_id"))
-    return segs.select("visitor_id", "day", "segment", (F.col("segment") < last).alias("closed"))
+    end = F.max("last_ts").over(Window.partitionBy("visitor_id", "segment"))
+    return segs.select("visitor_id", "day", "segment", (F.col("segment") < last).alias("closed"), end.alias("segment_end"))
 
 
 def backfill_sessions(
-    events: DataFrame, grace: dt.timedelta = DEFAULT_GRACE, include_hits: bool = True
+    events: DataFrame, grace: dt.timedelta = DEFAULT_GRACE, include_hits: bool = True, ended_before=None
 ) -> DataFrame:
     """Sessions that on-time daily runs with ``grace`` would write, in one pass.
 
     One row per segment and channel, with ``closed`` false for each
-    visitor's last, still extendable, segment.
+    visitor's last, still extendable, segment.  ``ended_before`` keeps only
+    segments whose last hit on any channel is before that day.
     """
     segs = visitor_segments(events, grace).withColumnRenamed("visitor_id", "_visitor").withColumnRenamed("day", "_day")
+    if ended_before is not None:
+        segs = segs.where(F.col("segment_end") < _cutoff(ended_before))
     tagged = events.join(
         segs,
         events["visitor_id"].eqNullSafe(segs["_visitor"]) & (utc_date(events["timestamp"]) == segs["_day"]),

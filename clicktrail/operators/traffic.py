@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import epoch_day, day_slot, seconds_between, utc_date
-from ..functions.urls import url_host, url_path, url_query, url_scheme
+from ..functions.urls import external_referrer, url_host, url_path, url_query, url_scheme
 from ..operators.ranking import top_k_per_group
 from ..operators.sessions import classify_arrivals
 from ..schema import EVENT_COLUMNS, STORED_COLUMNS
@@ -110,11 +110,8 @@ def url_parts(events: DataFrame) -> DataFrame:
 
 def referrer_hosts(events: DataFrame) -> DataFrame:
     """External referrals per channel and referring host."""
-    ref_host, own_host = url_host("referrer_url"), url_host("url")
-    ext = events.where(
-        ref_host.isNotNull() & (ref_host != "") & own_host.isNotNull() & (own_host != "") & (ref_host != own_host)
-    )
-    return ext.groupBy("channel_id", ref_host.alias("referrer_host")).agg(
+    ext = events.withColumn("referrer_host", external_referrer()).where("referrer_host is not null")
+    return ext.groupBy("channel_id", "referrer_host").agg(
         F.count(F.lit(1)).alias("referrals"), _visitors().alias("visitors")
     )
 
@@ -368,39 +365,33 @@ def approx_top_pages(
 def traffic_anomalies(events: DataFrame, days: int = 7, sigmas: float = 3.0) -> DataFrame:
     """Hours whose channel traffic departs from the same hour on the previous days.
 
-    Hourly counts per channel are completed with zero hours between the
-    channel's first and last hit (a bounded range per channel), then each
-    hour is compared with the same hour of the ``days`` days before it; the
-    baseline window runs over one row per day of one hour-of-day series.
+    Hours without a hit count as zero between the channel's first and last hit.
+    Only hours with a hit in the ``days`` days before can depart from their
+    past, so each hour's count is handed on to the same hour of the days after
+    it; no other hour is made, however far apart the hits of a channel are.
     """
     hourly = (
         events.where(F.col("timestamp").isNotNull() & F.col("channel_id").isNotNull())
-        .groupBy("channel_id", F.window("timestamp", "1 hour").start.alias("window_start"))
+        .groupBy("channel_id", F.window("timestamp", "1 hour").start.alias("hour"))
         .agg(F.count(F.lit(1)).alias("hits"))
     )
-    span = hourly.groupBy("channel_id").agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
-    hours = span.select(
-        "channel_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("window_start")
-    )
-    filled = hours.join(hourly, ["channel_id", "window_start"], "left").select(
-        "channel_id", "window_start", F.coalesce("hits", F.lit(0)).alias("hits")
-    )
-    hod = F.pmod(F.unix_micros("window_start"), F.lit(86_400_000_000))
-    prev = Window.partitionBy("channel_id", hod).orderBy("window_start").rowsBetween(-days, -1)
-    stats = filled.select(
-        "channel_id",
-        "window_start",
-        "hits",
-        F.count("hits").over(prev).alias("_n"),
-        F.avg("hits").over(prev).alias("baseline_mean"),
-        F.stddev_pop("hits").over(prev).alias("baseline_sd"),
-        F.min("window_start").over(prev).alias("_first"),
-    )
-    full = (F.col("_n") == days) & (
-        F.unix_micros("window_start") - F.unix_micros("_first") == F.lit(days * 86_400_000_000)
-    )
-    return stats.where(
-        full
+    span = hourly.groupBy("channel_id").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    later = F.timestamp_micros(F.unix_micros("hour") + F.col("day") * F.lit(86_400_000_000))
+    spread = hourly.select("channel_id", "hour", "hits", F.explode(F.sequence(F.lit(0), F.lit(days))).alias("day"))
+    before, today = F.col("day") > 0, F.col("day") == 0
+    sums = spread.groupBy("channel_id", later.alias("window_start")).agg(
+        F.coalesce(F.sum(F.when(today, F.col("hits"))), F.lit(0)).alias("hits"),
+        F.coalesce(F.sum(F.when(before, F.col("hits"))), F.lit(0)).alias("_sum"),
+        F.coalesce(F.sum(F.when(before, F.col("hits") * F.col("hits"))), F.lit(0)).alias("_squares"),
+    )
+    stats = sums.select(
+        "channel_id", "window_start", "hits", (F.col("_sum") / days).alias("baseline_mean"),
+        (F.sqrt(days * F.col("_squares") - F.col("_sum") * F.col("_sum")) / days).alias("baseline_sd"),
+    )
+    whole = F.unix_micros("window_start") - F.unix_micros("first") >= F.lit(days * 86_400_000_000)
+    return stats.join(span, "channel_id").where(
+        whole
+        & (F.col("window_start") <= F.col("last"))
         & (F.col("baseline_sd") > 0)
         & (F.abs(F.col("hits") - F.col("baseline_mean")) > F.lit(sigmas) * F.col("baseline_sd"))
     ).select("channel_id", "window_start", "hits", "baseline_mean", "baseline_sd")

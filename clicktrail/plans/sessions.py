@@ -35,12 +35,14 @@ def run_input(spark: SparkSession, base_dir: str, cutoff=DEFAULT_CUTOFF, grace=D
     )
 
 
-def history(spark: SparkSession, base_dir: str, carried_run=LAST_CARRIED_RUN) -> DataFrame:
-    """All timed events: stored page views plus the state carried by ``carried_run``."""
+def history(spark: SparkSession, base_dir: str, carried_run=LAST_CARRIED_RUN, arrived_by: dt.datetime | None = None) -> DataFrame:
+    """All timed events: page views stored (by ``arrived_by``, if given) plus the state carried by ``carried_run``."""
     pending = read_table(spark, base_dir, "pending_views").where(F.col("run_date") == F.lit(as_date(carried_run)))
+    stored = page_views(spark, base_dir)
+    if arrived_by is not None:
+        stored = stored.where(F.col("ingest_ts") <= F.lit(arrived_by))
     return (
-        page_views(spark, base_dir)
-        .unionByName(pending.select(*STORED_COLUMNS))
+        stored.unionByName(pending.select(*STORED_COLUMNS))
         .where(F.col("timestamp").isNotNull())
     )
 
