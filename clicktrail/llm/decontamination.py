@@ -9,8 +9,9 @@ moves on or stays by a random bit that depends on the step and the word, so
 two windows a few edits apart soon walk in step again, and their edit distance
 shows as a small Hamming distance.  Bit-sampling LSH finds small Hamming
 distances: a window and an item that agree at a few sampled steps become a
-pair, and many samples of several walks are tried.  An exact edit distance
-decides each pair.
+pair.  The number of walks follows from the wanted recall: copies of the items
+are edited, and walks are added until enough copies meet their item.  An exact
+edit distance decides each pair.
 """
 
 from __future__ import annotations
@@ -29,8 +30,12 @@ from .common import documents, filter_texts
 
 #: Edited words allowed, as a share of the item's words.
 MAX_EDITS = 0.2
-#: Random walks, samples taken of each, and steps in a sample.
-WALKS, SAMPLES, SAMPLED_STEPS = 8, 8, 4
+#: So many walks are taken that this share of copies with ``MAX_EDITS`` edits of one kind becomes a pair.
+RECALL = 0.97
+#: Random walks at most, samples taken of each, and steps in a sample.
+MOST_WALKS, SAMPLES, SAMPLED_STEPS = 40, 8, 3
+#: Copies of items that are edited to find the number of walks.
+TRIALS = 400
 #: The walks' random bits depend on the word's number modulo this.
 WORD_CLASSES = 4096
 #: A word is rare if at most so many items have it.
@@ -46,12 +51,12 @@ def plain_words(text: str | None) -> list[bytes]:
     return text.encode().translate(LOWER, string.punctuation.encode()).split() if text else []
 
 
-def sampled_walks(windows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def sampled_walks(windows: np.ndarray, sizes: np.ndarray, walks: int) -> np.ndarray:
     """For each row of word numbers (zeros after its size) one key for each sample of each walk."""
     longest, rows = windows.shape[1], np.arange(len(windows))
     padded = np.hstack([windows, np.zeros((len(windows), 1), windows.dtype)])
     keys = []
-    for seed in range(WALKS):
+    for seed in range(walks):
         rng = np.random.default_rng(seed)
         at, steps = np.zeros(len(windows), np.int64), []
         samples = rng.random((SAMPLES, SAMPLED_STEPS))
@@ -68,6 +73,33 @@ def sampled_walks(windows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.array(keys)
 
 
+def edited(words: np.ndarray, kind: int, rng: np.random.Generator) -> np.ndarray:
+    """An item with as many words replaced (0), inserted (1) or deleted (2) as are allowed, as a window of its size."""
+    places = np.sort(rng.choice(len(words), int(MAX_EDITS * len(words)), replace=False))
+    if kind == 0:
+        found = words.copy()
+        found[places] = 0
+    else:
+        found = np.insert(words, places, 0) if kind == 1 else np.delete(words, places)
+    return np.pad(found, (0, max(0, len(words) - len(found))))[: len(words)]
+
+
+def walks_for(windows: np.ndarray, sizes: np.ndarray, recall: float) -> int:
+    """The fewest walks by which this share of edited copies meets its item, for each kind of edit."""
+    rng = np.random.default_rng(0)
+    chosen = rng.choice(len(windows), TRIALS)
+    own = sampled_walks(windows, sizes, MOST_WALKS)[:, chosen]
+    needed = 1
+    for kind in range(3):
+        copies = np.zeros((TRIALS, windows.shape[1]), windows.dtype)
+        for row, k in enumerate(chosen):
+            copies[row, : sizes[k]] = edited(windows[k, : sizes[k]], kind, rng)
+        met = (sampled_walks(copies, sizes[chosen], MOST_WALKS) == own).reshape(MOST_WALKS, SAMPLES, TRIALS).any(axis=1)
+        caught = np.maximum.accumulate(met, axis=0).mean(axis=1)
+        needed = max(needed, 1 + int(np.searchsorted(caught, recall)))
+    return min(needed, MOST_WALKS)
+
+
 def least_edits(item: np.ndarray, words: np.ndarray) -> int:
     """The least edit distance, in words, of the item to any part of ``words``."""
     row = np.zeros(len(words) + 1, np.int64)
@@ -99,7 +131,8 @@ class Matcher:
         self.by_key: list[dict[int, list[int]]] = []
         if self.items:
             windows = np.array([np.pad(words, (0, self.longest - len(words))) for _, words in self.items])
-            for keys in sampled_walks(windows, self.sizes):
+            self.walks = walks_for(windows, self.sizes, RECALL)
+            for keys in sampled_walks(windows, self.sizes, self.walks):
                 own = defaultdict(list)
                 for k, key in enumerate(keys.tolist()):
                     own[key].append(k)
@@ -149,7 +182,7 @@ class Matcher:
         places, tried = np.arange(self.longest), set()
         inside = places < sizes[:, None]
         windows = np.where(inside, stream[np.where(inside, starts[:, None] + places, 0)], 0)
-        for own, keys in zip(self.by_key, sampled_walks(windows, sizes), strict=True):
+        for own, keys in zip(self.by_key, sampled_walks(windows, sizes, self.walks), strict=True):
             for row in np.flatnonzero(np.isin(keys, np.fromiter(own, np.uint64, len(own)))).tolist():
                 at = int(starts[row])
                 doc = int(np.searchsorted(ends, at + sizes[row] // 2, "right"))  # its edges may lie in the gaps

@@ -22,8 +22,8 @@ from .common import documents
 
 #: n-grams of so many characters are hashed to so many numbers.
 SIZES, BUCKETS = (1, 2, 3), 1 << 15
-#: At most about so many labelled documents are read to learn from.
-TRAINING_DOCUMENTS = 20_000
+#: At most about so many labelled documents of each language are read to learn from.
+TRAINING_DOCUMENTS = 5_000
 #: Steps of expectation-maximisation, and the change of a proportion that ends it.
 STEPS, SETTLED = 30, 1e-3
 #: Added to each count; keeps n-grams possible that a language has not shown.
@@ -68,14 +68,14 @@ def count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def learn(docs: DataFrame, usable: Column | None = None) -> Model:
     """n-gram distributions of the languages in ``docs`` (text, lang), from rows that satisfy ``usable``.
 
-    Reads about ``TRAINING_DOCUMENTS`` texts, chosen by a hash of the text, so
-    copies are either all in or all out.  Without labelled texts the model has
+    Reads about ``TRAINING_DOCUMENTS`` texts of each language, and all of a rare
+    one, chosen by a hash of the text, so copies are either all in or all out.  Without labelled texts the model has
     no languages.
     """
     rows = docs.where("lang is not null and text is not null")
     rows = rows.where(usable) if usable is not None else rows
-    share = min(1.0, TRAINING_DOCUMENTS / max(rows.count(), 1))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < math.ceil(share * 1_000_000)).select("text", "lang")
+    shares = rows.groupBy("lang").agg((F.lit(TRAINING_DOCUMENTS) / F.count("*") * 1_000_000).alias("share"))
+    rows = rows.join(shares, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share")).select("text", "lang")
     counted = rows.mapInArrow(count_by_language, "lang string, ngram long, n long").groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
     found = counted.toPandas()  # at most BUCKETS rows a language
     languages = tuple(sorted(found.lang.unique()))

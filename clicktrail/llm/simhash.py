@@ -167,9 +167,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near copies: that with the smallest ``doc_id``."""
+    """``docs`` with one document of each group of near copies: that with the smallest ``doc_id``.
+
+    A row that repeats both id and text stays once; different texts under one id
+    are different documents.  Rows without an id are in no group, and of equal
+    texts among them one stays.
+    """
     copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return kept.select(docs.columns).union(docs.where("doc_id is null").dropDuplicates(["text"]))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -34,8 +34,10 @@ FOLDED = (
 )
 FOLD = {ord(a): b for left, right in FOLDED for a, b in zip(left, right, strict=True)}
 
-#: At most about so many labelled documents are read to learn the lexicon.
-TRAINING_DOCUMENTS = 10_000
+#: Signs that may stand for a letter at the beginning or end of a word; a last ``!`` hardly ever does.
+LEADING, TRAILING = "@$!", "@$"
+#: At most about so many labelled documents of each label are read to learn the lexicon.
+TRAINING_DOCUMENTS = 5_000
 #: Terms and phrases that the lexicon holds at most, the strongest first.
 LEXICON_SIZE = 2_000
 #: A term must have been seen in so many different toxic documents, an exception in so many others.
@@ -51,9 +53,13 @@ class Lexicon(NamedTuple):
     exceptions: tuple[str, ...]
 
 
+BEFORE = string.punctuation.translate(str.maketrans("", "", LEADING))
+AFTER = string.punctuation.translate(str.maketrans("", "", TRAILING))
+
+
 def terms(text: str | None) -> list[str]:
-    """The folded words of a text, without the signs around them."""
-    return [w.strip(string.punctuation).translate(FOLD) for w in text.split()] if text else []
+    """The folded words of a text, without the signs around them that stand for no letter."""
+    return [w.lstrip(BEFORE).rstrip(AFTER).translate(FOLD) for w in text.split()] if text else []
 
 
 def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,15 +85,16 @@ def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_lexicon(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> Lexicon:
     """Terms that mark toxic documents, from ``labels`` (doc_id, toxic) that satisfy ``usable``.
 
-    About ``TRAINING_DOCUMENTS`` labelled documents are read, chosen by a hash
-    of their id.  A term's weight is its log odds ratio, less two standard
+    About ``TRAINING_DOCUMENTS`` documents of each label are read, chosen by a
+    hash of their id, so that a rare label is learned in full.  A term's weight is its log odds ratio, less two standard
     errors, of being in a toxic document; near copies count as one document.
     Without usable labels the lexicon is empty and every score is 0.
     """
     rows = labels.select("doc_id", F.col("toxic").cast("long").alias("toxic")).where("toxic in (0, 1) and doc_id is not null")
     rows = rows.where(usable) if usable is not None else rows
-    share = min(1.0, TRAINING_DOCUMENTS / max(rows.count(), 1))
-    rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).dropDuplicates(["doc_id"])
+    sizes = rows.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
+    chosen = F.get(F.array(*(F.lit(int(1_000_000 * min(1.0, TRAINING_DOCUMENTS / max(n, 1)))) for n in sizes)), F.col("toxic").cast("int"))
+    rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < chosen).dropDuplicates(["doc_id"])
     found = stored(
         docs.select("doc_id", "text").join(rows, "doc_id").select("text", "toxic")
         .mapInArrow(contexts, "term string, before string, after string, toxic long, sketch long")

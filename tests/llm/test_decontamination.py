@@ -61,6 +61,22 @@ def test_edited_passages_are_found_and_others_are_not(spark, made):
     assert {r.doc_id for r in kept.collect()} == {d for d, ids in found.items() if not ids}
 
 
+@pytest.mark.parametrize("kind", ["replaced", "inserted", "deleted"])
+def test_recall_at_the_most_edits(made, kind):
+    """A fifth of each item's words is edited, in one way only."""
+    rng, text = made
+    items = [(i, text(int(rng.integers(12, 70)))) for i in range(150)]
+    texts = []
+    for _, words in items:
+        own = list(words)
+        for _ in range(int(0.2 * len(words))):
+            at = int(rng.integers(len(own)))
+            own[at : at + (kind != "inserted")] = [] if kind == "deleted" else [f"new{rng.integers(10**6)}"]
+        texts.append(" ".join([f"before{i}" for i in range(20)] + own + [f"after{i}" for i in range(20)]))
+    found = decontamination.Matcher(tuple((i, " ".join(words)) for i, words in items)).find(texts)
+    assert np.mean([i in ids for i, ids in enumerate(found)]) >= 0.95
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "x"), (1, None, "x"), (2, "", "y"), (3, "a b c the", "z")], "doc_id long, text string, item_id string")
     items = spark.createDataFrame([(1, None), (2, ""), (None, "a b c"), (4, "the the the"), (5, "A, b, c")], "item_id long, text string")

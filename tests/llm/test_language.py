@@ -1,3 +1,5 @@
+import zlib
+
 import numpy as np
 import pytest
 
@@ -39,3 +41,19 @@ def test_odd_rows(spark, model):
     assert [(r.lang_pred, r.score) for r in language.identify(docs, model).collect()] == [("und", 0.0)] * 3 + [("aa", 1.0)]
     nothing = language.learn(spark.createDataFrame([], "text string, lang string"))
     assert language.identify(docs, nothing).where("lang_pred = 'und'").count() == 4
+
+
+def test_a_rare_language_is_learned_in_full(spark, texts, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_DOCUMENTS", 100)
+    rows = [(texts("aa", 20), "aa") for _ in range(3000)] + [(texts("cc", 20), "cc") for _ in range(5)]
+    model = language.learn(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.languages == ("aa", "cc") and list(language.mixture(texts("cc", 30), model)) == ["cc"]
+
+
+def test_documents_of_a_folder(spark, texts, tmp_path):
+    rows = [(i, texts(lang := ("aa", "bb", "cc")[i % 3], 30), lang if i % 7 else None) for i in range(300)] + [(300, None, "aa"), (301, "12", "bb")]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in language.document_languages(spark, str(tmp_path)).collect()}
+    assert len(found) == len(rows) and found[300].lang_pred == found[301].lang_pred == "und"
+    assert all(r.held_out == (zlib.crc32(str(i).encode()) % 4 == 2) and 0 <= r.score <= 1 for i, r in found.items())
+    assert np.mean([found[i].lang_pred == ("aa", "bb", "cc")[i % 3] for i in range(300)]) >= 0.99

@@ -19,5 +19,5 @@ def test_odd_rows(spark, tmp_path):
     }
     for name, (data, schema) in tables.items():
         spark.createDataFrame(data, schema).write.parquet(f"{tmp_path}/{name}.parquet")
-    found = {(r.doc_id, r.text) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
-    assert found == {(1, None), (None, "a"), (3, "token=[secret]")}
+    found = [(r.doc_id, r.text) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert len(found) == 3 and set(found) == {(1, None), (None, "a"), (3, "token=[secret]")}

@@ -73,6 +73,10 @@ def test_empty_and_repeated_rows(spark):
     docs = spark.createDataFrame([(4, "a b c d"), (4, "a b c d"), (9, "a b c d")], "doc_id long, text string")
     assert [r.component_id for r in simhash.near_duplicates(docs).collect()] == [4, 4, 4]
     assert simhash.near_duplicates(docs.where("doc_id < 0")).count() == 0
+    more = docs.union(docs.sparkSession.createDataFrame([(None, "a b c d"), (None, "a b c d"), (None, None), (4, "x y"), (5, None)], docs.schema))
+    assert sorted(map(str, simhash.drop_near_copies(more).collect())) == sorted(
+        map(str, docs.sparkSession.createDataFrame([(4, "a b c d"), (None, "a b c d"), (None, None), (4, "x y"), (5, None)], docs.schema).collect())
+    )
 
 
 def test_components_of_a_long_chain(spark):

@@ -16,6 +16,20 @@ def test_folding_whole_words_and_exceptions(spark):
     assert all(found[i] == 0 for i in (3, 4, 5, 6))
 
 
+def test_signs_at_the_edges_of_words():
+    assert toxicity.terms("($melly) a$$! !diot! @ss, \"fool!\" |ab|") == ["smelly", "ass", "idiot", "ass", "fool", "ab"]
+
+
+def test_a_rare_label_is_learned_in_full(spark, monkeypatch):
+    """Made-up texts: eight of 3,000 documents are toxic, far fewer than are read of the others."""
+    monkeypatch.setattr(toxicity, "TRAINING_DOCUMENTS", 300)
+    rng = np.random.default_rng(7)
+    plain = ["".join(rng.choice(list("abcdefgh"), 5)) for _ in range(300)]
+    rows = [(i, " ".join([*rng.choice(plain, 20), "blighter" if i % 400 == 7 else "plain", *rng.choice(plain, 20)]), int(i % 400 == 7)) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic long")
+    assert "blighter" in toxicity.learn_lexicon(docs, docs.select("doc_id", "toxic")).weights
+
+
 def test_score_falls_with_length(spark):
     found = scores(spark, ["blighter " + "word " * n for n in (1, 100, 5000)])
     assert found[0] > found[1] > 0.5 > found[2] > 0
