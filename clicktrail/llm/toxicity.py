@@ -96,7 +96,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, usable: Column | None = No
     chosen = F.get(F.array(*(F.lit(int(1_000_000 * min(1.0, TRAINING_DOCUMENTS / max(n, 1)))) for n in sizes)), F.col("toxic").cast("int"))
     rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < chosen).dropDuplicates(["doc_id"])
     found = stored(
-        docs.select("doc_id", "text").join(rows, "doc_id").select("text", "toxic")
+        docs.select("doc_id", "text").join(F.broadcast(rows), "doc_id").select("text", "toxic")  # about 2 * TRAINING_DOCUMENTS rows at most
         .mapInArrow(contexts, "term string, before string, after string, toxic long, sketch long")
     )
     toxic, clean = (F.count_distinct(F.when(F.col("toxic") == label, F.col("sketch"))) for label in (1, 0))
