@@ -157,3 +157,10 @@ def test_classify_arrivals(spark):
     ]
     got = [r.arrival_class for r in S.classify_arrivals(events(spark, rows)).collect()]
     assert got == ["ahead", "on_time", "in_grace", "late"]
+
+
+def test_last_seen_sorts_no_visitor(spark, capsys):
+    """A sort would hold all events of the busiest visitor in one task."""
+    S.with_last_seen(events(spark, [("c", "v", at(DAY_Y, 1), 0, "/", None)])).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
