@@ -273,9 +273,14 @@ def duplicate_event_report(events: DataFrame) -> DataFrame:
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
-    """One row per distinct event with its first arrival."""
+    """One row per distinct event with its first arrival.
+
+    Few events repeat, so counting them where they are read would hold nearly all
+    rows of a file in memory.  They are dealt out by their columns before that.
+    """
     return (
-        events.groupBy(*EVENT_COLUMNS)
+        events.repartition(*EVENT_COLUMNS)
+        .groupBy(*EVENT_COLUMNS)
         .agg(F.min("ingest_ts").alias("ingest_ts"))
         .withColumn("ingest_date", utc_date("ingest_ts"))
         .select(*STORED_COLUMNS)

@@ -132,3 +132,10 @@ def test_heavy_hitters_bounds_with_few_counters(spark):
             assert key not in got
     for key, est in got.items():
         assert exact[key] - n[key[0]] / (counters + 1) <= est <= exact[key]
+
+
+def test_dedupe_deals_events_out_before_it_groups_them(spark, capsys):
+    """Grouping first would hold all rows of a file, as hardly any repeat."""
+    TR.dedupe_events(events(spark, [("c", "v", at(DAY_Y, 1), 0, "/", None)])).explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
