@@ -1,8 +1,10 @@
 """PageRank over the graph of observed referrer-to-page moves.
 
 Edges are weighted by the number of page views from referrer ``a`` to page
-``b`` (self-links dropped).  Each step is one join of the rank table with the
-edge table on the source page plus one aggregation on the target.  Every few
+``b`` (self-links dropped).  Pages are numbered first, so that a link is two numbers
+and a weight.  Each step is one join of the rank table with the
+edge table on the source page plus one aggregation on the target.  Up to
+``SHARED_PAGES`` pages, the ranks go to the links, which then stay where they are.  Every few
 steps the ranks are checkpointed to the session's checkpoint folder, so the
 plan stays small and a lost executor costs a few steps at most.
 """
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 DAMPING = 0.85
 #: Steps between checkpoints.
 STEPS = 8
+#: Pages whose ranks every task may hold, at 16 bytes each.
+SHARED_PAGES = 2_000_000
 
 
 def link_graph(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -43,6 +47,12 @@ def iterations_for(tol: float, damping: float = DAMPING) -> int:
     return max(1, math.ceil(math.log(tol / 2.0) / math.log(damping)))
 
 
+def passed_on(links: DataFrame, ranks: DataFrame, pages: int, damping: float = DAMPING) -> DataFrame:
+    """What each link (``src_id, dst_id, p``) passes of its source's rank to its target."""
+    known = F.broadcast(ranks) if pages <= SHARED_PAGES else ranks
+    return links.join(known, F.col("src_id") == F.col("id")).select("dst_id", (damping * F.col("rank") * F.col("p")).alias("rank"))
+
+
 def page_rank(events: DataFrame, damping: float = DAMPING, tol: float = 1e-9) -> DataFrame:
     """Stationary PageRank of every page; ranks sum to 1.
 
@@ -53,20 +63,22 @@ def page_rank(events: DataFrame, damping: float = DAMPING, tol: float = 1e-9) ->
     point, and the steps stop once that is below ``tol``.
     """
     nodes, edges = link_graph(events)
-    nodes = nodes.checkpoint()
+    nodes = nodes.select("node", F.monotonically_increasing_id().alias("id")).checkpoint()
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-    links = links.repartition("src").checkpoint()
-    jump = nodes.select("node", F.lit((1.0 - damping) / max(n, 1)).alias("rank"))
+    for end in ("src", "dst"):
+        links = links.join(nodes.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id")), end).drop(end)
+    links = links.checkpoint().persist()
+    jump = nodes.select("id", F.lit((1.0 - damping) / max(n, 1)).alias("rank"))
     ranks, total = jump, 1.0 - damping
     left = damping**STEPS / (1.0 - damping**STEPS)  # growth still to come, as a share of the last steps' growth
     for _ in range(0, iterations_for(tol * (1.0 - damping) / 2, damping), STEPS):
         for _ in range(STEPS):
-            passed = ranks.join(links, ranks["node"] == links["src"]).select("dst", (damping * F.col("rank") * F.col("p")).alias("rank"))
-            ranks = jump.union(passed).groupBy("node").agg(F.sum("rank").alias("rank"))
+            ranks = jump.union(passed_on(links, ranks, n, damping)).groupBy("id").agg(F.sum("rank").alias("rank"))
         ranks = ranks.checkpoint()
         before, total = total, ranks.agg(F.sum("rank")).first()[0] or 1.0
         if 2 * (total - before) * left <= tol * total:
             break
-    return ranks.select(F.col("node").alias("url"), (F.col("rank") / total).alias("rank"))
+    links.unpersist()
+    return ranks.join(nodes, "id").select(F.col("node").alias("url"), (F.col("rank") / total).alias("rank"))

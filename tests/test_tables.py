@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clicktrail.operators.graph import page_rank
+from clicktrail.operators.graph import page_rank, passed_on
 from clicktrail.plans import rollover as R
 from clicktrail.schema import REJECT_SCHEMA, STORED_SESSION_SCHEMA
 from clicktrail.sources.tables import Dataset
@@ -100,6 +100,24 @@ def test_load_by_event_day(spark, dataset):
     assert len(out) == 1 and out[0].ingest_date == DAY_Y and out[0].ingest_ts == out[0].timestamp
 
 
+def test_carried_events_stay_in_the_tasks_that_read_them(spark, dataset):
+    """A crawler that is never closed has most of the events; no single task writes them all."""
+    hours = [("c", "crawler", at(day, hour), 0, f"/{i}", None) for day in (DAY_Y, DAY_T) for hour in (0, 1) for i in range(50)]
+    for part in range(4):
+        dataset.append_by_arrival_day(events(spark, hours[part::4]))
+    R.daily_rollover(dataset, DAY_T)
+    written = dataset.pending().groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in written) == len(hours) and len(written) > 1
+
+
+def test_ranks_go_to_the_links(spark, capsys):
+    links = spark.range(100).selectExpr("id as src_id", "id + 1 as dst_id", "1D as p").checkpoint()
+    ranks = spark.range(101).selectExpr("id", "0.5D as rank").checkpoint()
+    passed_on(links, ranks, 101).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_page_rank_matches_power_iteration(spark):
     pairs = [("/a", "/b"), ("/a", "/c"), ("/b", "/c"), ("/c", "/a"), ("/d", "/c"), ("/a", "/b"), ("/e", "/e")]
     rows = [("c", "v", at(DAY_Y, 1), 0, dst, src) for src, dst in pairs] + [("c", "v", at(DAY_Y, 2), 0, "/f", None)]
