@@ -67,3 +67,21 @@ def assert_same(spark_df, expected: pd.DataFrame, float_cols=()):
             assert all(abs(a - b) < 1e-9 for a, b in zip(got[c], exp[c])), c
         else:
             assert list(got[c].map(repr)) == list(exp[c].map(repr)), c
+
+
+def tasks_of_stages(spark, action, partitions=50):
+    """How many tasks each stage of ``action`` ran, while shuffles have ``partitions`` partitions."""
+    def job_id():
+        spark.sparkContext.parallelize([0], 1).count()
+        return max(tracker.getJobIdsForGroup())
+
+    tracker, key = spark.sparkContext.statusTracker(), "spark.sql.shuffle.partitions"
+    usual, first = spark.conf.get(key), job_id()
+    spark.conf.set(key, partitions)
+    try:
+        action()
+    finally:
+        spark.conf.set(key, usual)
+    jobs = [job for i in range(first + 1, job_id()) if (job := tracker.getJobInfo(i))]
+    stages = [stage for job in jobs for i in job.stageIds if (stage := tracker.getStageInfo(i))]
+    return [stage.numCompletedTasks for stage in stages]

@@ -10,7 +10,7 @@ from clicktrail.plans import rollover as R
 from clicktrail.schema import REJECT_SCHEMA, STORED_SESSION_SCHEMA
 from clicktrail.sources.tables import Dataset
 
-from .helpers import DAY_T, DAY_Y, at, events
+from .helpers import DAY_T, DAY_Y, at, events, tasks_of_stages
 from .test_sessions import midnight_scenario
 
 
@@ -110,6 +110,12 @@ def test_carried_events_stay_in_the_tasks_that_read_them(spark, dataset):
     assert sum(r["count"] for r in written) == len(hours) and len(written) > 1
 
 
+def test_small_runs_start_few_tasks(spark, dataset):
+    dataset.append_by_arrival_day(midnight_scenario(spark).drop("ingest_date"))
+    tasks = tasks_of_stages(spark, lambda: R.daily_rollover(dataset, DAY_T))
+    assert tasks and max(tasks) < 50
+
+
 def test_ranks_go_to_the_links(spark, capsys):
     links = spark.range(100).selectExpr("id as src_id", "id + 1 as dst_id", "1D as p").checkpoint()
     ranks = spark.range(101).selectExpr("id", "0.5D as rank").checkpoint()
