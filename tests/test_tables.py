@@ -167,3 +167,23 @@ def test_rows_without_a_day_are_stored(spark, dataset):
     rows = [("c", "v", at(DAY_Y, 5), 0, "/a", None, None), ("c", "v", at(DAY_Y, 5), 0, "/a", None, at(DAY_Y, 5))]
     dataset.append_by_arrival_day(events(spark, rows).drop("ingest_date"))
     assert {r.ingest_date for r in dataset.events().collect()} == {None, DAY_Y}
+
+
+def test_one_pass_finds_open_visitors_and_counts_the_input(spark):
+    cutoff = at(DAY_T, 0)
+    rows = [("a", "open", at(DAY_T, 0)), ("b", "open", at(DAY_T, 1)), ("a", "open", at(DAY_Y, 9)), ("a", None, at(DAY_T, 1)), ("a", "closed", at(DAY_Y, 9)), ("a", "open", None)]
+    stored = events(spark, [(*r, 0, "/", None, at(DAY_T, 2)) for r in rows])
+    found = {(r.is_open, r.visitor_id): (r.rows, r.no_time) for r in R.input_balance(stored, cutoff).collect()}
+    assert found == {(True, "open"): (2, 0), (True, None): (1, 0), (False, None): (3, 1)}
+
+
+def test_a_long_day_is_appended_as_several_files(spark, dataset):
+    """So that a run, which reads a day or two, keeps all cores busy."""
+    n = F.col("id")
+    rows = spark.range(450_000).select(
+        F.lit("a").alias("channel_id"), F.concat(F.lit("v"), n % 1000).alias("visitor_id"), F.lit(at(DAY_Y, 9)).alias("timestamp"),
+        n.alias("timezone_offset"), F.lit("/").alias("url"), F.lit(None).cast("string").alias("referrer_url"), F.lit(at(DAY_Y, 9)).alias("ingest_ts"),
+    )
+    dataset.append_by_arrival_day(rows)
+    stored = dataset.events()
+    assert stored.count() == 450_000 and stored.select(F.input_file_name()).distinct().count() > 1
