@@ -224,7 +224,7 @@ def train(sequences: DataFrame, model: Model, tasks: int, rounds: int) -> Model:
         parts = texts.mapInArrow(trained, schema).groupBy("part").applyInArrow(averaged, schema).collect()
         rows = np.frombuffer(b"".join(r.sums for r in sorted(parts)), np.float32).reshape(-1, SIZE + 2)
         model, squares = model._replace(vectors=rows[:, :-1].copy()), rows[:, -1].copy()
-        shared.unpersist()
+        shared.destroy()  # or the driver would keep the vectors of every round
     return model
 
 
@@ -306,6 +306,7 @@ def learn(texts: DataFrame) -> tuple[Model, DataFrame]:
     place = F.monotonically_increasing_id()
     dealt = texts.mapInArrow(numbered, "symbols array<int>").select("symbols", (place % rounds).alias("round"), (place % (rounds * tasks)).alias("part"))
     sequences = stored(dealt.repartition("round", "part").drop("part"), "round")
+    shared.destroy()
     return train(sequences, model, tasks, rounds)._replace(numbers=numbers), counts
 
 

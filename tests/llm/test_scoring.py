@@ -89,6 +89,22 @@ def test_all_texts_are_learned_from(spark, monkeypatch):
     assert seen == [model.tokens] == [100 * 30_001]
 
 
+def test_the_driver_keeps_no_vectors_of_earlier_rounds(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "LEARNED_TOKENS", 10_000)
+    context, made = spark.sparkContext, []
+    share = context.broadcast
+    monkeypatch.setattr(context, "broadcast", lambda value: made.append(share(value)) or made[-1])
+    scoring.learn(spark.range(300).selectExpr("concat_ws(' ', 'one', 'two', id % 7, id % 5) AS text"))
+    assert len(made) > 2
+    assert not any(b._jbroadcast.isValid() for b in made)
+
+
+def test_sums_of_very_large_and_small_scores():
+    context = np.array([[1, 0], [200, 0], [-200, 0]], np.float32)
+    targets = np.array([[1, 0], [2, 0]], np.float32)
+    assert np.allclose(scoring.log_sums(context, targets), np.logaddexp(*(context @ targets.T).astype(float).T))
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     found = scoring.score(docs, *scoring.learn(docs.limit(0))).orderBy("doc_id").collect()
